@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from lakewarden.functions.formatting import friendly_size
 from lakewarden.functions.paths import file_extension, parent_folder
 from lakewarden.operators import catalog as cat
+from lakewarden.operators import discovery as disc
+from lakewarden.operators import profile as prof
 from lakewarden.operators import lake_health as health
 from lakewarden.operators import reports
 from lakewarden.sources import listing as lst
@@ -207,3 +209,107 @@ def small_file_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.read_retries(load_table(spark, tables_dir, "file_reads"))
+
+
+# -- table discovery -----------------------------------------------------------------------
+
+
+class Tables(Lake):
+    """The lake's Parquet table folders under one base (default
+    ``<root>tables/erp/``) and their merged schemas."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, base: str | None = None):
+        super().__init__(spark, tables_dir)
+        self.base = base
+        self.tfiles = disc.table_files(self.files(), self.read_ok(), base)
+        self.merged = disc.merged_schema(self.tfiles, self.fields)
+
+    def profile(self) -> DataFrame:
+        return disc.table_column_profile(self.tfiles, self.fields, self.cells, self.merged)
+
+
+def read_table_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return disc.read_table_merged(t.tfiles, t.fields, "order_lines")
+
+
+def table_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listing = load_table(spark, tables_dir, "lake_files")
+    return disc.table_storage(lst.current_listing(listing), listing=listing)
+
+
+def table_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Tables(spark, tables_dir).profile()
+
+
+def table_profile_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    first = disc.first_rows(t.tfiles, t.cells, 1_000_000)
+    sample_cells = t.cells.join(first.select("file_path", "row_no"), ["file_path", "row_no"], "left_semi")
+    return disc.table_column_profile(t.tfiles, t.fields, sample_cells, t.merged)
+
+
+def registry_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return disc.registry_entries(t.tfiles, t.merged, "erp")
+
+
+def registry_with_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    keys = disc.primary_keys_from_profile(t.profile(), t.merged)
+    return disc.registry_entries(t.tfiles, t.merged, "erp", primary_keys=keys).select("table_name", "primary_keys")
+
+
+def export_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lakewarden.plans.discover import write_registry
+
+    t = Tables(spark, tables_dir)
+    return write_registry(disc.registry_entries(t.tfiles, t.merged, "erp"))
+
+
+def discover_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lakewarden.plans.discover import run_discovery
+
+    return run_discovery(Tables(spark, tables_dir), "erp")
+
+
+def type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = Lake(spark, tables_dir)
+    return disc.type_conflicts(disc.lake_table_files(lake.files(), lake.read_ok()), lake.fields)
+
+
+def schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lake = Lake(spark, tables_dir)
+    return disc.schema_evolution(disc.lake_table_files(lake.files(), lake.read_ok()), lake.fields)
+
+
+# -- warehouse column profiles -----------------------------------------------------------
+
+WAREHOUSE_TABLES = [
+    "region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events", "documents",
+    "embeddings", "pages", "benchmark", "labels", "conversations",
+]
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.column_profile(load_table(spark, tables_dir, "orders"), "orders")
+
+
+def column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.column_profile_approx(load_table(spark, tables_dir, "lineitem"), "lineitem")
+
+
+def key_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.key_candidates(load_table(spark, tables_dir, "orders"), "orders")
+
+
+def profile_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles of every warehouse table as one plan; a table that cannot be
+    opened is left out instead of stopping the rest."""
+    tables = {}
+    for name in WAREHOUSE_TABLES:
+        try:
+            tables[name] = load_table(spark, tables_dir, name)
+        except Exception:
+            continue
+    return prof.profile_tables(tables)
