@@ -18,8 +18,9 @@ from lakewarden.operators import discovery as disc
 from lakewarden.operators import profile as prof
 from lakewarden.operators import lake_health as health
 from lakewarden.operators import reports
+from lakewarden.operators import scd2
 from lakewarden.sources import listing as lst
-from lakewarden.sources.tables import load_table
+from lakewarden.sources.tables import fresh_dir, load_table
 
 
 class Lake:
@@ -313,3 +314,83 @@ def profile_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         except Exception:
             continue
     return prof.profile_tables(tables)
+
+
+# -- SCD2 history --------------------------------------------------------------------------
+
+SCD2_AS_OF = "2024-01-01 06:00:00"
+
+
+def _sku(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load_table(spark, tables_dir, "sku_snapshots"), load_table(spark, tables_dir, "sku_history")
+
+
+def scd2_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lakewarden.plans.history import create_history
+
+    return create_history(spark, f"{tables_dir.rstrip('/')}/sku_history.parquet")
+
+
+def scd2_changed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    snaps, hist = _sku(spark, tables_dir)
+    source, _ = scd2.snapshot_source(snaps, SCD2_AS_OF)
+    return scd2.changed_keys(hist, source)
+
+
+def scd2_expire(spark: SparkSession, tables_dir: str) -> DataFrame:
+    snaps, hist = _sku(spark, tables_dir)
+    source, _ = scd2.snapshot_source(snaps, SCD2_AS_OF)
+    return scd2.expire(hist, source, SCD2_AS_OF)
+
+
+def scd2_new_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    snaps, hist = _sku(spark, tables_dir)
+    source, _ = scd2.snapshot_source(snaps, SCD2_AS_OF)
+    return scd2.new_versions(hist, source, SCD2_AS_OF, scd2.max_key(hist))
+
+
+def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    snaps, hist = _sku(spark, tables_dir)
+    return scd2.surrogate_keys(snaps, scd2.max_key(hist))
+
+
+def scd2_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lakewarden.plans.history import apply_load
+
+    snaps, hist = _sku(spark, tables_dir)
+    stored, _ = apply_load(fresh_dir(spark, "scd2"), hist, snaps, SCD2_AS_OF)
+    return stored
+
+
+def _replayed(spark: SparkSession, tables_dir: str):
+    from lakewarden.plans.history import replay
+
+    snaps, hist = _sku(spark, tables_dir)
+    return snaps, replay(fresh_dir(spark, "scd2"), hist, snaps)
+
+
+def scd2_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _replayed(spark, tables_dir)[1][0]
+
+
+def scd2_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lakewarden.plans.history import change_summary
+
+    snaps, (_, loads) = _replayed(spark, tables_dir)
+    return change_summary(spark, snaps, loads)
+
+
+def scd2_key_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scd2.key_lifecycle(_replayed(spark, tables_dir)[1][0])
+
+
+def scd2_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scd2.as_of_view(load_table(spark, tables_dir, "sku_history"), "2023-11-15 00:00:00")
+
+
+def scd2_history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scd2.history_check(load_table(spark, tables_dir, "sku_history"))
+
+
+def snapshot_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scd2.snapshot_quarantine(load_table(spark, tables_dir, "sku_snapshots"))
