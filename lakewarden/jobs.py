@@ -18,6 +18,7 @@ from lakewarden.operators import discovery as disc
 from lakewarden.operators import profile as prof
 from lakewarden.operators import lake_health as health
 from lakewarden.operators import reports
+from lakewarden.operators import runlog
 from lakewarden.operators import scd2
 from lakewarden.sources import listing as lst
 from lakewarden.sources.tables import fresh_dir, load_table
@@ -394,3 +395,59 @@ def scd2_history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scd2.snapshot_quarantine(load_table(spark, tables_dir, "sku_snapshots"))
+
+
+# -- run log -------------------------------------------------------------------------------
+
+RUNLOG_AS_OF = "2025-01-01 00:00:00"
+
+
+def run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.run_outcomes(load_table(spark, tables_dir, "run_payloads"))
+
+
+def run_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.run_duration(runlog.run_outcomes(load_table(spark, tables_dir, "run_payloads")))
+
+
+def append_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    outcomes = runlog.run_outcomes(load_table(spark, tables_dir, "run_payloads"))
+    return runlog.append_run_log(load_table(spark, tables_dir, "execution_log"), outcomes, RUNLOG_AS_OF)
+
+
+def failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.failure_alerts(runlog.run_outcomes(load_table(spark, tables_dir, "run_payloads")), RUNLOG_AS_OF)
+
+
+def log_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lakewarden.plans.runlog_job import log_outcomes
+
+    work = fresh_dir(spark, "runlog")
+    return log_outcomes(
+        load_table(spark, tables_dir, "run_payloads"), f"{work}/execution_log", work, RUNLOG_AS_OF,
+        seed=load_table(spark, tables_dir, "execution_log"),
+    )
+
+
+def late_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.late_payloads(load_table(spark, tables_dir, "run_payloads"), 3600)
+
+
+def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.failure_streaks(load_table(spark, tables_dir, "execution_log"))
+
+
+def run_log_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.daily_summary(load_table(spark, tables_dir, "execution_log"))
+
+
+def run_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.failure_rate(load_table(spark, tables_dir, "execution_log"))
+
+
+def run_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.duration_quantiles(load_table(spark, tables_dir, "execution_log"))
+
+
+def slowest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runlog.slowest_runs(load_table(spark, tables_dir, "execution_log"), 5)
