@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.formatting import days_between, seconds_between, ts_lit
-from lakewarden.functions.paths import lake_root, normalize_slashes, parent_folder, path_segments_after
+from lakewarden.functions.paths import lake_root, path_segments_after
 from lakewarden.operators.catalog import decided_reads
 from lakewarden.sources.listing import current_listing
 
@@ -147,17 +147,3 @@ def read_retries(reads: DataFrame) -> DataFrame:
     )
     final = decided_reads(distinct).select("file_path", (~F.col("failed")).alias("final_ok"))
     return counts.join(final, "file_path").select("file_path", "attempts", "failures", "final_ok")
-
-
-__all__ = [
-    "listing_lag",
-    "duplicate_listings",
-    "catalog_diff",
-    "folder_size_rollup",
-    "table_folder",
-    "table_freshness",
-    "small_file_tables",
-    "read_retries",
-    "normalize_slashes",
-    "parent_folder",
-]

@@ -60,18 +60,26 @@ def scan_summary(catalog: DataFrame) -> DataFrame:
         F.coalesce("row_count", F.lit(0)).alias("r"),
         "schema_fingerprint",
     )
-    cat.createOrReplaceTempView("_lw_scan_summary_input")
-    agg = spark.sql(
-        """
-        SELECT CASE WHEN grouping(file_extension) = 0 THEN 'extension'
-                    WHEN grouping(scan_status) = 0 THEN 'status' ELSE 'total' END AS dimension,
-               CASE WHEN grouping(file_extension) = 0 THEN file_extension
-                    WHEN grouping(scan_status) = 0 THEN scan_status ELSE '' END AS value,
-               count(1) AS files, sum(b) AS bytes, sum(r) AS rows,
-               count(DISTINCT schema_fingerprint) AS schemas
-        FROM _lw_scan_summary_input
-        GROUP BY GROUPING SETS ((), (file_extension), (scan_status))
-        """
+    g = cat.groupingSets([[], ["file_extension"], ["scan_status"]], "file_extension", "scan_status").agg(
+        F.grouping("file_extension").alias("_ge"),
+        F.grouping("scan_status").alias("_gs"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("b").alias("bytes"),
+        F.sum("r").alias("rows"),
+        F.count_distinct("schema_fingerprint").alias("schemas"),
+    )
+    agg = g.select(
+        F.when(F.col("_ge") == 0, F.lit("extension")).when(F.col("_gs") == 0, F.lit("status")).otherwise(F.lit("total")).alias(
+            "dimension"
+        ),
+        F.when(F.col("_ge") == 0, F.col("file_extension"))
+        .when(F.col("_gs") == 0, F.col("scan_status"))
+        .otherwise(F.lit(""))
+        .alias("value"),
+        "files",
+        "bytes",
+        "rows",
+        "schemas",
     )
     zero = spark.createDataFrame(
         [("total", "", 0, 0, 0, 0)], "dimension string, value string, files bigint, bytes bigint, rows bigint, schemas bigint"
