@@ -21,7 +21,7 @@ from lakewarden.operators import reports
 from lakewarden.operators import runlog
 from lakewarden.operators import scd2
 from lakewarden.sources import listing as lst
-from lakewarden.sources.tables import fresh_dir, load_table
+from lakewarden.sources.tables import fresh_dir, load_table, materialize
 
 
 class Lake:
@@ -33,18 +33,26 @@ class Lake:
         self.reads = load_table(spark, tables_dir, "file_reads")
         self.fields = load_table(spark, tables_dir, "file_fields")
         self.cells = load_table(spark, tables_dir, "file_cells")
+        self._files = None
+        self._status = None
 
     def files(self) -> DataFrame:
-        return lst.current_listing(self.listing)
+        """The current listing, computed once per job (one row per file)."""
+        if self._files is None:
+            self._files = materialize(lst.current_listing(self.listing), "files")
+        return self._files
 
     def status(self) -> DataFrame:
-        return cat.scan_status(self.files(), self.reads)
+        """Scan status per listed file, computed once per job."""
+        if self._status is None:
+            self._status = materialize(cat.scan_status(self.files(), self.reads), "status")
+        return self._status
 
     def read_ok(self) -> DataFrame:
         return cat.read_files(self.status())
 
     def catalog(self, as_of: str = cat.DEFAULT_AS_OF, n: int = 5) -> DataFrame:
-        return cat.build_catalog(self.files(), self.reads, self.fields, self.cells, as_of, n)
+        return cat.build_catalog(self.files(), self.reads, self.fields, self.cells, as_of, n, self.status())
 
 
 # -- listing and scalar columns ------------------------------------------------------
@@ -223,8 +231,8 @@ class Tables(Lake):
     def __init__(self, spark: SparkSession, tables_dir: str, base: str | None = None):
         super().__init__(spark, tables_dir)
         self.base = base
-        self.tfiles = disc.table_files(self.files(), self.read_ok(), base)
-        self.merged = disc.merged_schema(self.tfiles, self.fields)
+        self.tfiles = materialize(disc.table_files(self.files(), self.read_ok(), base), "table_files")
+        self.merged = materialize(disc.merged_schema(self.tfiles, self.fields), "merged_schema")
 
     def profile(self) -> DataFrame:
         return disc.table_column_profile(self.tfiles, self.fields, self.cells, self.merged)

@@ -249,14 +249,17 @@ def build_catalog(
     cells: DataFrame,
     as_of: Column | str = DEFAULT_AS_OF,
     n: int = 5,
+    status: DataFrame | None = None,
 ) -> DataFrame:
     """The catalog: one timestamped row per listed file, whatever its status.
 
     Schema, fingerprint, profile and preview fields are filled only for files
-    that opened successfully. ``as_of`` stamps every row.
+    that opened successfully. ``as_of`` stamps every row. ``status`` may pass
+    an already computed :func:`scan_status` of ``files``.
     """
     as_of_col = ts_lit(as_of) if isinstance(as_of, str) else as_of
-    status = scan_status(files, reads)
+    if status is None:
+        status = scan_status(files, reads)
     ok = read_files(status)
     desc = describe_schema(ok, fields)
     prof = file_profile(ok, fields, cells)

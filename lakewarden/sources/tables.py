@@ -42,3 +42,18 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     import uuid
 
     return f"{base}/run-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under a fresh folder of the storage root and read
+    it back.
+
+    Used for small per-file or per-table frames that several later steps
+    reuse: the plan is computed once, lineage is cut, and, unlike an RDD
+    checkpoint, the Parquet relation keeps real size statistics, so Spark can
+    still broadcast it into joins with large tables.
+    """
+    spark = df.sparkSession
+    path = f"{fresh_dir(spark, 'stages')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
