@@ -314,15 +314,24 @@ def key_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profiles of every warehouse table as one plan; a table that cannot be
-    opened is left out instead of stopping the rest."""
-    tables = {}
+    """Profiles of every warehouse table. Each table is profiled in its own
+    job and stored, so a table that cannot be read or profiled is left out
+    instead of stopping the rest; the result is the union of the stored ones."""
+    done = []
     for name in WAREHOUSE_TABLES:
         try:
-            tables[name] = load_table(spark, tables_dir, name)
+            done.append(materialize(prof.column_profile(load_table(spark, tables_dir, name), name), f"profile-{name}"))
         except Exception:
             continue
-    return prof.profile_tables(tables)
+    if not done:
+        return spark.createDataFrame(
+            [], "table_name string, column_name string, row_count bigint, null_count bigint, null_pct double, "
+            "distinct_count bigint, likely_pk_candidate boolean",
+        )
+    out = done[0]
+    for d in done[1:]:
+        out = out.unionByName(d)
+    return out
 
 
 # -- SCD2 history --------------------------------------------------------------------------

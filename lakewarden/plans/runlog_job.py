@@ -1,10 +1,12 @@
 """The run-logging job: parse delivered outcomes, skip those already logged,
 append the rest to the stored log, and emit one alert per new failure.
 
-The stored log is an append-only Parquet folder. New rows are appended in one
-write job, whose commit is all-or-nothing, and alerts are derived from exactly
-the rows that write added. A rerun finds every outcome already logged and adds
-nothing, so it sends no alert twice.
+The stored log is a folder holding the log as it was first stored (``seed``)
+and one sub-folder per logging run (``runs/run=<id>``) with that run's rows
+and alerts. A run computes its rows against the log *without* its own folder
+and then overwrites that folder, so rerunning it after a crash, at any point,
+rewrites the same rows and alerts instead of adding them twice; stored rows
+of other runs are never rewritten.
 """
 
 from __future__ import annotations
@@ -15,33 +17,46 @@ from pyspark.sql import functions as F
 from lakewarden.operators import runlog
 from lakewarden.sources import store
 
+EMPTY_LOG = (
+    "log_id bigint, pipeline_run_id string, notebook_name string, status string, start_time timestamp_ntz, "
+    "end_time timestamp_ntz, duration_sec int, error_message string, logged_at timestamp_ntz"
+)
 
-def open_log(spark: SparkSession, log_dir: str, seed: DataFrame | None = None) -> DataFrame:
-    """The stored log at ``log_dir``, created from ``seed`` (or empty) if missing."""
-    if not store.exists(spark, log_dir):
-        first = seed.select(*runlog.LOG_COLUMNS) if seed is not None else spark.createDataFrame(
-            [],
-            "log_id bigint, pipeline_run_id string, notebook_name string, status string, start_time timestamp_ntz, "
-            "end_time timestamp_ntz, duration_sec int, error_message string, logged_at timestamp_ntz",
-        )
-        first.write.mode("ignore").parquet(log_dir)
-    return spark.read.parquet(log_dir)
 
+def open_log(spark: SparkSession, log_dir: str, seed: DataFrame | None = None, without_run: str | None = None) -> DataFrame:
+    """The stored log (seed plus every run's rows), created from ``seed`` (or
+    empty) if missing; ``without_run`` leaves that run's rows out."""
+    seed_dir = f"{log_dir}/seed"
+    if not store.exists(spark, seed_dir):
+        first = seed.select(*runlog.LOG_COLUMNS) if seed is not None else spark.createDataFrame([], EMPTY_LOG)
+        first.write.mode("ignore").parquet(seed_dir)
+    log = spark.read.parquet(seed_dir).select(*runlog.LOG_COLUMNS)
+    runs_dir = f"{log_dir}/runs"
+    if store.exists(spark, runs_dir):
+        runs = spark.read.parquet(runs_dir)
+        if "run" in runs.columns and "log_id" in runs.columns:
+            if without_run is not None:
+                runs = runs.where(F.col("run") != without_run)
+            log = log.unionByName(runs.select(*runlog.LOG_COLUMNS))
+    return log
 
-def log_outcomes(payloads: DataFrame, log_dir: str, work_dir: str, as_of: str, seed: DataFrame | None = None) -> DataFrame:
-    """Run the logging job once and return the rows it added.
 
-    Side outputs under ``work_dir``: ``quarantine`` (payloads that do not
-    parse) and ``alerts`` (one JSON message per added failed row).
-    """
+def _run_id(as_of: str) -> str:
+    return as_of.replace(" ", "T").replace(":", "")
+
+
+def log_outcomes(payloads: DataFrame, log_dir: str, work_dir: str, as_of: str, seed: DataFrame | None = None) -> DataFrame:
+    """Run the logging job for the run stamped ``as_of`` and return the rows it
+    added. Side outputs: ``<work_dir>/quarantine`` (payloads that do not
+    parse) and ``<log_dir>/alerts/run=<id>`` (one JSON message per added failed row)."""
     spark = payloads.sparkSession
-    log = open_log(spark, log_dir, seed)
+    run = _run_id(as_of)
+    before = open_log(spark, log_dir, seed, without_run=run)
     runlog.quarantine(payloads).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
-    added = runlog.new_log_rows(log, runlog.run_outcomes(payloads), as_of)
-    batch = f"{work_dir}/batches/{as_of.replace(' ', 'T').replace(':', '')}"
-    added.write.mode("overwrite").parquet(batch)
-    added = spark.read.parquet(batch)
-    added.write.mode("append").parquet(log_dir)
+    added = runlog.new_log_rows(before, runlog.run_outcomes(payloads), as_of)
+    run_dir = f"{log_dir}/runs/run={run}"
+    added.write.mode("overwrite").parquet(run_dir)
+    added = spark.read.parquet(run_dir)
     alerts = added.where(F.col("status") == "FAILED").select(
         "pipeline_run_id",
         "notebook_name",
@@ -49,5 +64,5 @@ def log_outcomes(payloads: DataFrame, log_dir: str, work_dir: str, as_of: str, s
             F.col("pipeline_run_id"), F.col("notebook_name"), F.col("error_message"), runlog.utc_text(F.col("logged_at"))
         ).alias("alert_json"),
     )
-    alerts.write.mode("append").parquet(f"{work_dir}/alerts")
+    alerts.write.mode("overwrite").parquet(f"{log_dir}/alerts/run={run}")
     return added
