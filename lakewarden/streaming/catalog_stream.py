@@ -1,12 +1,22 @@
 """Keep the lake catalog current as listing entries arrive on a stream.
 
-Each micro-batch stores its listing rows by batch id, works out which paths it
-touched, rebuilds the catalog rows of just those paths from every listing row
-received for them (the latest ``listed_at`` wins, whatever the arrival order),
-and writes the catalog as a new version with those rows replaced. Reads,
-fields and cells are static lookup tables, filtered to the touched paths
-before any join. There is no watermark: a listing row that arrives weeks late
-still updates its path.
+The stored catalog is split into ``buckets`` by a hash of ``file_path``. Each
+micro-batch:
+
+1. stores its listing rows under ``listing/batch_id=N/bucket=K``;
+2. finds the buckets it touched and rebuilds the catalog rows of just the
+   touched paths from every listing row received for them (the latest
+   ``listed_at`` wins, whatever the arrival order); reads, fields and cells
+   are static lookup tables, filtered to those paths before any join;
+3. writes the touched buckets, with the rebuilt rows replacing the old ones,
+   as version ``N`` (``catalog/v=N/bucket=K``) and records them in a small
+   manifest (``manifest/batch_id=N``).
+
+A batch therefore reads and rewrites only the buckets it touched, not the
+whole catalog. Everything a batch writes is named by its batch id and
+computed from versions older than it, so a batch replayed after a restart
+rewrites the same folders. There is no watermark: a listing row that arrives
+weeks late still updates its path.
 """
 
 from __future__ import annotations
@@ -21,20 +31,46 @@ from lakewarden.sources.listing import current_listing
 
 class CatalogStream:
     def __init__(self, spark: SparkSession, root: str, reads: DataFrame, fields: DataFrame, cells: DataFrame,
-                 as_of: str = cat.DEFAULT_AS_OF, n: int = 5):
+                 as_of: str = cat.DEFAULT_AS_OF, n: int = 5, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.reads, self.fields, self.cells = reads, fields, cells
-        self.as_of, self.n = as_of, n
-        self.catalog_dir = f"{self.root}/catalog"
+        self.as_of, self.n, self.buckets = as_of, n, buckets
+
+    def bucket_of(self, path_col: str = "file_path"):
+        return F.pmod(F.xxhash64(F.col(path_col)), F.lit(self.buckets)).cast("int")
+
+    def _manifest(self, before_batch: int | None = None) -> dict[int, int]:
+        """bucket -> newest version holding it (older than ``before_batch``)."""
+        path = f"{self.root}/manifest"
+        if not store.exists(self.spark, path):
+            return {}
+        m = self.spark.read.parquet(path)
+        if before_batch is not None:
+            m = m.where(F.col("version") < before_batch)
+        return {r["bucket"]: r["v"] for r in m.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
+
+    def _bucket_rows(self, manifest: dict[int, int], buckets: list[int]) -> DataFrame | None:
+        paths = [f"{self.root}/catalog/v={manifest[b]}/bucket={b}" for b in buckets if b in manifest]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        batch.write.mode("overwrite").parquet(f"{self.root}/listing/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{self.root}/listing/batch_id={batch_id}").select("file_path").distinct()
-        received = spark.read.parquet(f"{self.root}/listing").drop("batch_id")
-        rows = received.join(touched, "file_path", "left_semi")
-        files = current_listing(rows)
+        listing_dir = f"{self.root}/listing"
+        batch.withColumn("bucket", self.bucket_of()).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{listing_dir}/batch_id={batch_id}"
+        )
+        mine = spark.read.parquet(f"{listing_dir}/batch_id={batch_id}")
+        touched_buckets = sorted(r["bucket"] for r in mine.select("bucket").distinct().collect())
+        if not touched_buckets:
+            return
+        touched = mine.select("file_path").distinct()
+        received = (
+            spark.read.parquet(listing_dir)
+            .where(F.col("bucket").isin(touched_buckets) & (F.col("batch_id") <= batch_id))
+            .drop("batch_id", "bucket")
+        )
+        files = current_listing(received.join(touched, "file_path", "left_semi"))
         fresh = cat.build_catalog(
             files,
             self.reads.join(touched, "file_path", "left_semi"),
@@ -43,12 +79,15 @@ class CatalogStream:
             self.as_of,
             self.n,
         )
-        old = store.read_latest(spark, self.catalog_dir)
-        if old is None:
-            new = fresh
-        else:
-            new = old.join(touched, "file_path", "left_anti").unionByName(fresh)
-        store.write_version(new, self.catalog_dir)
+        manifest = self._manifest(before_batch=batch_id)
+        old = self._bucket_rows(manifest, touched_buckets)
+        new = fresh if old is None else old.join(touched, "file_path", "left_anti").unionByName(fresh)
+        new.withColumn("bucket", self.bucket_of()).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.root}/catalog/v={batch_id}"
+        )
+        spark.createDataFrame([(b, batch_id) for b in touched_buckets], "bucket int, version bigint").write.mode(
+            "overwrite"
+        ).parquet(f"{self.root}/manifest/batch_id={batch_id}")
 
     def run(self, listing_stream: DataFrame, checkpoint: str) -> DataFrame:
         q = (
@@ -61,7 +100,9 @@ class CatalogStream:
         return self.catalog()
 
     def catalog(self) -> DataFrame:
-        stored = store.read_latest(self.spark, self.catalog_dir)
-        if stored is None:
+        """The whole stored catalog: each bucket at its newest version."""
+        manifest = self._manifest()
+        rows = self._bucket_rows(manifest, sorted(manifest))
+        if rows is None:
             return self.spark.createDataFrame([], "file_path string").where(F.lit(False))
-        return stored
+        return rows
