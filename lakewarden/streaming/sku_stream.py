@@ -61,7 +61,10 @@ class SkuHistoryStream:
         rows.drop("batch_id").write.mode("overwrite").parquet(f"{self.root}/received/batch_id={batch_id}")
         self._apply_complete(include_last=False)
 
-    def run(self, snapshot_stream: DataFrame, checkpoint: str) -> DataFrame:
+    def run(self, snapshot_stream: DataFrame, checkpoint: str, end_of_stream: bool = True) -> DataFrame:
+        """Process everything available. With ``end_of_stream`` the newest
+        snapshot counts as complete and is applied too; without it (a stop
+        before more data arrives) it waits for the next run."""
         q = (
             snapshot_stream.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", checkpoint)
@@ -69,10 +72,15 @@ class SkuHistoryStream:
             .start()
         )
         q.awaitTermination()
-        return self.finish()
+        if end_of_stream:
+            return self.finish()
+        return self.history()
+
+    def history(self) -> DataFrame:
+        latest = store.latest_version(self.spark, self.history_dir)
+        return self.initial if latest is None else self.spark.read.parquet(store.version_path(self.history_dir, latest))
 
     def finish(self) -> DataFrame:
         """End of stream: the last snapshot is complete too. Returns the history."""
         self._apply_complete(include_last=True)
-        latest = store.latest_version(self.spark, self.history_dir)
-        return self.initial if latest is None else self.spark.read.parquet(store.version_path(self.history_dir, latest))
+        return self.history()
