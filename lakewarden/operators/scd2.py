@@ -139,14 +139,27 @@ def apply_snapshot(
     history: DataFrame, snapshots: DataFrame, as_of: str, keys: list[str] = KEYS, tracked: list[str] = TRACKED
 ) -> tuple[DataFrame, DataFrame]:
     """One load: (new history, set-aside keys). Applying the same snapshot twice
-    changes nothing; every loaded key ends with exactly one current version."""
-    check_load_time(history, as_of)
+    changes nothing; every loaded key ends with exactly one current version.
+
+    A load older than the stored history is refused before anything is
+    computed; the same one-row aggregate gives the largest surrogate key.
+    """
+    stats = history.agg(F.max("valid_from").alias("latest"), F.max("surrogate_key").alias("top")).first()
+    if stats["latest"] is not None and stats["latest"] > _py_ts(as_of):
+        raise ValueError(f"load time {as_of} is earlier than stored history ({stats['latest']})")
+    start = 0 if stats["top"] is None else int(stats["top"])
     source, set_aside = snapshot_source(snapshots, as_of, keys, tracked)
     expired = expire(history, source, as_of, keys, tracked)
-    added = new_versions(history, source, as_of, max_key(history), keys, tracked)
+    added = new_versions(history, source, as_of, start, keys, tracked)
     return expired.unionByName(added), set_aside
 
 
+def _py_ts(text: str):
+    import datetime as dt
+
+    return dt.datetime.fromisoformat(text)
+
+
 def surrogate_keys(snapshots: DataFrame, start: int, keys: list[str] = KEYS) -> DataFrame:
     """Dense ids ``start + 1, ...`` for the distinct business keys, in key order."""
     distinct = snapshots.select(*keys).distinct()
