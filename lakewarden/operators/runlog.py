@@ -167,17 +167,23 @@ def late_payloads(payloads: DataFrame, max_delay_sec: int = 3600) -> DataFrame:
 
 def failure_streaks(log: DataFrame) -> DataFrame:
     """Runs of two or more consecutive failures of one job, ordered by start
-    time then log id (gaps and islands: a running count of non-failures
-    labels each island of failures)."""
-    w = Window.partitionBy("notebook_name").orderBy("start_time", "log_id").rowsBetween(Window.unboundedPreceding, 0)
-    failed = F.col("status") == "FAILED"
-    marked = log.where(F.col("start_time").isNotNull()).select(
-        "notebook_name", "log_id", "start_time", failed.alias("_f"),
-        F.sum(F.when(failed, 0).otherwise(1)).over(w).alias("_island"),
-    )
+    time then log id.
+
+    Gaps and islands without a per-job window (one job may own a large share
+    of the log): every row gets its global position in (job, start, id) order
+    and every failed row its position among failed rows, both from
+    range-partitioned dense numbering. Consecutive failures of one job keep
+    the difference of the two constant, so each streak is one group of a
+    plain aggregate.
+    """
+    from lakewarden.operators.keys import dense_ids
+
+    order = [F.col("notebook_name").asc(), F.col("start_time").asc(), F.col("log_id").asc()]
+    rows = log.where(F.col("start_time").isNotNull()).select("notebook_name", "log_id", "start_time", "status")
+    placed = dense_ids(rows, order, id_col="_pos")
+    failed = dense_ids(placed.where(F.col("status") == "FAILED"), order, id_col="_fno")
     return (
-        marked.where("_f")
-        .groupBy("notebook_name", "_island")
+        failed.groupBy("notebook_name", (F.col("_pos") - F.col("_fno")).alias("_island"))
         .agg(
             F.min(F.struct("start_time", "log_id")).alias("_a"),
             F.max(F.struct("start_time", "log_id")).alias("_b"),

@@ -105,3 +105,20 @@ def test_dense_ids_are_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"))
     ids = dense_ids(df, [F.col("k")], start=10, id_col="i", partitions=7).collect()
     assert sorted((r["k"], r["i"]) for r in ids) == [(k, k + 11) for k in range(5000)]
+
+
+def test_failure_streaks_boundaries(spark):
+    def t(m):
+        return dt.datetime(2024, 1, 1, 0, m)
+
+    rows = [
+        (1, "a", "FAILED", t(1)), (2, "a", "FAILED", t(2)), (3, "a", "SUCCESS", t(3)), (4, "a", "FAILED", t(4)),
+        (5, "a", "FAILED", t(5)), (6, "a", "FAILED", t(5)),
+        (7, "b", "FAILED", t(0)), (8, "b", "FAILED", t(9)), (9, "b", "FAILED", None), (10, "c", "FAILED", t(1)),
+    ]
+    log = spark.createDataFrame(
+        [(i, "r", n, s, ts) for i, n, s, ts in rows],
+        "log_id bigint, pipeline_run_id string, notebook_name string, status string, start_time timestamp_ntz",
+    )
+    got = sorted((r["notebook_name"], r["first_log_id"], r["last_log_id"], r["length"]) for r in runlog.failure_streaks(log).collect())
+    assert got == [("a", 1, 2, 2), ("a", 4, 6, 3), ("b", 7, 8, 2)]
