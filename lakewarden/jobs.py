@@ -359,21 +359,32 @@ def key_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profiles of every warehouse table. Each table is profiled in its own
-    job and stored, so a table that cannot be read or profiled is left out
-    instead of stopping the rest; the result is the union of the stored ones."""
-    done = []
+    """Profiles of every warehouse table, in one job when all tables profile
+    cleanly. If that job fails, each table is profiled in its own job and a
+    table that cannot be read or profiled is left out instead of stopping
+    the rest."""
+    tables = {}
     for name in WAREHOUSE_TABLES:
         try:
-            done.append(materialize(prof.column_profile(load_table(spark, tables_dir, name), name), f"profile-{name}"))
+            tables[name] = load_table(spark, tables_dir, name)
         except Exception:
             continue
-    if not done:
+    if not tables:
         return spark.createDataFrame(
             [], "table_name string, column_name string, row_count bigint, null_count bigint, null_pct double, "
             "distinct_count bigint, likely_pk_candidate boolean",
         )
-    out = done[0]
+    try:
+        return materialize(prof.profile_tables(tables), "profile-all")
+    except Exception:
+        pass
+    done = []
+    for name, df in tables.items():
+        try:
+            done.append(materialize(prof.column_profile(df, name), f"profile-{name}"))
+        except Exception:
+            continue
+    out = done[0] if done else materialize(prof.profile_tables({}), "profile-none")
     for d in done[1:]:
         out = out.unionByName(d)
     return out
