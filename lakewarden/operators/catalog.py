@@ -144,30 +144,36 @@ def file_profile(read_ok: DataFrame, fields: DataFrame, cells: DataFrame) -> Dat
     ``has_nulls_in_cols`` lists every field with a null, in position order, or
     is NULL when none has. Both are NULL for a file with no rows.
 
+    The cell table is read once: per (file, row) the filled positions are
+    collected, each row also counts once under the marker position 0, and the
+    per-(file, position) counts are gathered into one small map per file.
+
     Columns: file_path, row_count, null_pct_per_col, has_nulls_in_cols.
     """
-    rows = row_sets(cells)
-    row_count = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("row_count"))
-    non_null = (
-        rows.select("file_path", F.explode("filled").alias("position"))
+    counted = (
+        row_sets(cells)
+        .select("file_path", F.explode(F.concat(F.array(F.lit(0)), F.col("filled"))).alias("position"))
         .groupBy("file_path", "position")
-        .agg(F.count(F.lit(1)).alias("non_null"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("file_path")
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "n"))).alias("_cnt"))
     )
-    per_field = (
-        unique_fields(fields)
-        .join(read_ok, "file_path", "left_semi")
-        .join(non_null, ["file_path", "position"], "left")
-        .join(row_count, "file_path", "left")
-        .select(
-            "file_path",
-            "position",
-            "column_name",
-            (F.coalesce("row_count", F.lit(0)) - F.coalesce("non_null", F.lit(0))).alias("nulls"),
-            F.coalesce("row_count", F.lit(0)).alias("rows"),
-        )
+    flds = _sorted_fields(unique_fields(fields).join(read_ok, "file_path", "left_semi"))
+    j = read_ok.join(counted, "file_path", "left").join(flds, "file_path", "left")
+    rc = F.coalesce(F.element_at("_cnt", F.lit(0)), F.lit(0)).cast("long")
+    fl = F.coalesce(
+        F.col("_fields"),
+        F.array().cast("array<struct<position:int,column_name:string,column_type:string,nullable:boolean>>"),
+    )
+    items = F.transform(
+        fl,
+        lambda f: F.struct(
+            f["position"].alias("position"),
+            f["column_name"].alias("column_name"),
+            (rc - F.coalesce(F.element_at(F.col("_cnt"), f["position"]), F.lit(0))).alias("nulls"),
+        ),
     )
-    item = F.struct("position", "column_name", "nulls", pct_half_up("nulls", "rows").alias("pct"))
-    per_file = per_field.groupBy("file_path").agg(F.array_sort(F.collect_list(item)).alias("_f"))
+    staged = j.select("file_path", rc.alias("row_count"), items.alias("_f"))
 
     def last_of_name(x: Column) -> Column:
         later = F.filter(F.col("_f"), lambda y: (y["column_name"] == x["column_name"]) & (y["position"] > x["position"]))
@@ -175,16 +181,15 @@ def file_profile(read_ok: DataFrame, fields: DataFrame, cells: DataFrame) -> Dat
 
     kept = F.filter(F.col("_f"), last_of_name)
     pct_map = F.map_from_arrays(
-        F.transform(kept, lambda x: x["column_name"]), F.transform(kept, lambda x: x["pct"])
+        F.transform(kept, lambda x: x["column_name"]),
+        F.transform(kept, lambda x: pct_half_up(x["nulls"], F.col("row_count"))),
     )
     null_names = F.transform(F.filter(F.col("_f"), lambda x: x["nulls"] > 0), lambda x: x["column_name"])
-    j = read_ok.join(row_count, "file_path", "left").join(per_file, "file_path", "left")
-    rc = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
-    has_rows = rc > 0
-    return j.select(
+    has_rows = F.col("row_count") > 0
+    return staged.select(
         "file_path",
-        rc.alias("row_count"),
-        F.when(has_rows, F.coalesce(pct_map, F.create_map().cast("map<string,double>"))).alias("null_pct_per_col"),
+        "row_count",
+        F.when(has_rows, pct_map).alias("null_pct_per_col"),
         F.when(has_rows & (F.size(null_names) > 0), null_names).alias("has_nulls_in_cols"),
     )
 
@@ -197,7 +202,8 @@ def file_previews(read_ok: DataFrame, fields: DataFrame, cells: DataFrame, n: in
     names give repeated members. Files with no rows give no output.
 
     The rank filter is applied in each task before the shuffle (a partial
-    window-group limit), so only ``n`` rows per file and task move.
+    window-group limit), so only ``n`` rows per file and task move; the cell
+    table is read once.
 
     Columns: file_path, row_no, sample_json.
     """
@@ -207,26 +213,25 @@ def file_previews(read_ok: DataFrame, fields: DataFrame, cells: DataFrame, n: in
     first = (
         cells.withColumn("_rank", F.dense_rank().over(w))
         .where(F.col("_rank") <= n)
-        .drop("_rank")
         .join(read_ok, "file_path", "left_semi")
-        .dropDuplicates(["file_path", "row_no", "position"])
+        .groupBy("file_path", "row_no")
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("_v"))
     )
-    row_keys = first.select("file_path", "row_no").distinct()
-    flds = unique_fields(fields).select("file_path", "position", "column_name")
-    grid = row_keys.join(flds, "file_path", "left").join(
-        first.select("file_path", "row_no", "position", "value"), ["file_path", "row_no", "position"], "left"
+    flds = _sorted_fields(unique_fields(fields).join(read_ok, "file_path", "left_semi"))
+    j = first.join(flds, "file_path", "left")
+    fl = F.coalesce(
+        F.col("_fields"),
+        F.array().cast("array<struct<position:int,column_name:string,column_type:string,nullable:boolean>>"),
     )
-    member = F.concat(json_string_or_null(F.col("column_name")), F.lit(":"), json_string_or_null(F.col("value")))
-    item = F.struct(F.col("position"), member.alias("m"))
-    per_row = grid.groupBy("file_path", "row_no").agg(F.array_sort(F.collect_list(item)).alias("_m"))
-    members = F.filter(per_row["_m"], lambda x: x["position"].isNotNull())
-    return per_row.select(
-        "file_path",
-        "row_no",
-        F.concat(F.lit("{"), F.array_join(F.transform(members, lambda x: x["m"]), ","), F.lit("}")).alias(
-            "sample_json"
+    members = F.transform(
+        fl,
+        lambda f: F.concat(
+            json_string_or_null(f["column_name"]), F.lit(":"), json_string_or_null(F.element_at(F.col("_v"), f["position"]))
         ),
     )
+    return j.select(
+        "file_path", "row_no", F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("sample_json")
+    )
 
 
 def partition_columns(files: DataFrame) -> DataFrame:
