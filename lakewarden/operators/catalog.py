@@ -134,6 +134,23 @@ def row_sets(cells: DataFrame) -> DataFrame:
     return cells.groupBy("file_path", "row_no").agg(filled.alias("filled"))
 
 
+def position_counts(cells: DataFrame) -> DataFrame:
+    """Per file, one map: position -> rows with a non-null cell there, plus
+    the key 0 -> number of rows. Built from one pass over the cells; the map
+    has one entry per column, so it stays small whatever the file's size.
+
+    Columns: file_path, _cnt.
+    """
+    return (
+        row_sets(cells)
+        .select("file_path", F.explode(F.concat(F.array(F.lit(0)), F.col("filled"))).alias("position"))
+        .groupBy("file_path", "position")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("file_path")
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "n"))).alias("_cnt"))
+    )
+
+
 def file_profile(read_ok: DataFrame, fields: DataFrame, cells: DataFrame) -> DataFrame:
     """Per read file: exact row count, null percentage per column and the
     columns holding any null.
@@ -150,14 +167,7 @@ def file_profile(read_ok: DataFrame, fields: DataFrame, cells: DataFrame) -> Dat
 
     Columns: file_path, row_count, null_pct_per_col, has_nulls_in_cols.
     """
-    counted = (
-        row_sets(cells)
-        .select("file_path", F.explode(F.concat(F.array(F.lit(0)), F.col("filled"))).alias("position"))
-        .groupBy("file_path", "position")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("file_path")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "n"))).alias("_cnt"))
-    )
+    counted = position_counts(cells)
     flds = _sorted_fields(unique_fields(fields).join(read_ok, "file_path", "left_semi"))
     j = read_ok.join(counted, "file_path", "left").join(flds, "file_path", "left")
     rc = F.coalesce(F.element_at("_cnt", F.lit(0)), F.lit(0)).cast("long")

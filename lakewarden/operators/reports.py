@@ -220,29 +220,24 @@ def null_rate_by_folder(read_ok: DataFrame, files: DataFrame, fields: DataFrame,
     """Null rate of each column name across the read files of each folder.
 
     Cells count (row, position) pairs whose field has the name; a missing cell
-    is a null. Built from per-(file, position) counts, so no cell-level join.
+    is a null. Built from per-file row and non-null counts (one pass over the
+    cells), so there is no cell-level join.
     """
     from lakewarden.functions.formatting import pct_half_up
-    from lakewarden.operators.catalog import row_sets, unique_fields
+    from lakewarden.operators.catalog import position_counts, unique_fields
 
-    rows = row_sets(cells)
-    row_count = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"))
-    non_null = (
-        rows.select("file_path", F.explode("filled").alias("position"))
-        .groupBy("file_path", "position")
-        .agg(F.count(F.lit(1)).alias("non_null"))
-    )
+    counted = position_counts(cells)
+    rows = F.coalesce(F.element_at("_cnt", F.lit(0)), F.lit(0)).cast("long")
     per = (
         unique_fields(fields)
         .join(read_ok, "file_path", "left_semi")
-        .join(row_count, "file_path")
-        .join(non_null, ["file_path", "position"], "left")
         .join(files.select("file_path"), "file_path", "left_semi")
+        .join(counted, "file_path")
         .select(
             parent_folder(F.col("file_path")).alias("folder"),
             "column_name",
-            F.col("rows").alias("c"),
-            (F.col("rows") - F.coalesce("non_null", F.lit(0))).alias("n"),
+            rows.alias("c"),
+            (rows - F.coalesce(F.element_at(F.col("_cnt"), F.col("position")), F.lit(0))).alias("n"),
         )
     )
     return (
