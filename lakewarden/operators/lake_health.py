@@ -72,21 +72,25 @@ def catalog_diff(
 
 def folder_size_rollup(files: DataFrame) -> DataFrame:
     """File count and bytes of every folder, counting everything beneath it,
-    from the lake root (depth 0) down."""
+    from the lake root (depth 0) down. Each file contributes one row per
+    ancestor folder; the rows are summed with map-side partial aggregation."""
     root = lake_root(F.col("file_path"))
-    root_trim = F.regexp_replace(root, "/$", "")
-    segs = path_segments_after(F.col("file_path"), root)
+    parsed = files.select(
+        F.regexp_replace(root, "/$", "").alias("_root"),
+        path_segments_after(F.col("file_path"), root).alias("_segs"),
+        F.coalesce("file_size_bytes", F.lit(0)).alias("b"),
+    )
     ancestors = F.transform(
-        F.sequence(F.lit(0), F.size(segs)),
+        F.sequence(F.lit(0), F.size("_segs")),
         lambda i: F.struct(
-            F.when(i == 0, root_trim)
-            .otherwise(F.concat(root_trim, F.lit("/"), F.array_join(F.slice(segs, 1, i), "/")))
+            F.when(i == 0, F.col("_root"))
+            .otherwise(F.concat(F.col("_root"), F.lit("/"), F.array_join(F.slice(F.col("_segs"), 1, i), "/")))
             .alias("folder"),
             i.alias("depth"),
         ),
     )
     return (
-        files.select(F.explode(ancestors).alias("a"), F.coalesce("file_size_bytes", F.lit(0)).alias("b"))
+        parsed.select(F.explode(ancestors).alias("a"), "b")
         .groupBy(F.col("a.folder").alias("folder"))
         .agg(
             F.min("a.depth").cast("int").alias("depth"),
