@@ -27,8 +27,7 @@ def dense_ids(
     ``order``. The order must be total (break ties in the columns given) for
     the ids to be reproducible.
 
-    ``start`` may be a literal or a one-value Column such as a scalar
-    subquery's result joined in; use :func:`with_start` for a DataFrame.
+    ``start`` may be a literal or a one-value Column.
     """
     spark = df.sparkSession
     from lakewarden.sources.tables import storage_root
@@ -56,11 +55,3 @@ def dense_ids(
     start_col = start if isinstance(start, Column) else F.lit(start)
     position = F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
     return ranged.withColumn(id_col, (start_col.cast("long") + offset_col + position + 1)).drop("_pid", "_mid")
-
-
-def with_start(df: DataFrame, order: list[Column], start_df: DataFrame, id_col: str = "id") -> DataFrame:
-    """:func:`dense_ids` with ``start`` read from a one-row, one-column DataFrame
-    (such as the stored maximum id); NULL counts as 0."""
-    row = start_df.first()
-    start = 0 if row is None or row[0] is None else int(row[0])
-    return dense_ids(df, order, start=start, id_col=id_col)

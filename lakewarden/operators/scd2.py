@@ -128,13 +128,6 @@ def max_key(history: DataFrame) -> int:
     return 0 if row is None or row[0] is None else int(row[0])
 
 
-def check_load_time(history: DataFrame, as_of: str) -> None:
-    """Refuse a load older than the stored history."""
-    latest = history.agg(F.max("valid_from").alias("m")).where(F.col("m") > ts_lit(as_of)).first()
-    if latest is not None:
-        raise ValueError(f"load time {as_of} is earlier than stored history ({latest['m']})")
-
-
 def apply_snapshot(
     history: DataFrame, snapshots: DataFrame, as_of: str, keys: list[str] = KEYS, tracked: list[str] = TRACKED
 ) -> tuple[DataFrame, DataFrame]:

@@ -84,7 +84,7 @@ class RunLogStream:
             log_keys = log_keys.unionByName(seen.select("pipeline_run_id", "notebook_name"))
         fresh = outcomes.join(log_keys, ["pipeline_run_id", "notebook_name"], "left_anti")
         fresh.select("pipeline_run_id", "notebook_name").write.mode("overwrite").parquet(f"{self.root}/seen/{part}")
-        now = F.current_timestamp().cast("timestamp_ntz")
+        now = F.convert_timezone(None, F.lit("UTC"), F.current_timestamp())
         rows = runlog.new_log_rows(self.log(before_batch=batch_id), fresh, now)
         rows.write.mode("overwrite").parquet(f"{self.root}/rows/{part}")
         written = spark.read.parquet(f"{self.root}/rows/{part}")
