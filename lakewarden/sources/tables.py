@@ -13,6 +13,10 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+# Private folders made for local sessions that had no spark.checkpoint.dir.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored tables, checkpoints and stream state.
 
@@ -20,14 +24,17 @@ def storage_root(spark: SparkSession) -> str:
     folder every executor can reach. Only a local session without one gets a
     fresh private folder, so tests and single-machine runs work unconfigured.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder for stored results")
         root = tempfile.mkdtemp(prefix="lakewarden-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
+        _LOCAL_ROOTS[sc.applicationId] = root
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            pass
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root.rstrip("/")
