@@ -142,6 +142,11 @@ def apply_snapshot(
         raise ValueError(f"load time {as_of} is earlier than stored history ({stats['latest']})")
     start = 0 if stats["top"] is None else int(stats["top"])
     source, set_aside = snapshot_source(snapshots, as_of, keys, tracked)
+    # One row per loaded key, reused by expiry, new versions and their
+    # numbering: computed once instead of once per branch.
+    from lakewarden.sources.tables import materialize
+
+    source = materialize(source, "scd2-source")
     expired = expire(history, source, as_of, keys, tracked)
     added = new_versions(history, source, as_of, start, keys, tracked)
     return expired.unionByName(added), set_aside
