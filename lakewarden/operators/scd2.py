@@ -251,25 +251,38 @@ def load_summary(
     flags = flags.join(
         got_version.withColumn("_new_version", F.lit(True)), [flags[k].eqNullSafe(got_version[k]) for k in keys], "left"
     ).select(*[flags[k] for k in keys], "_old", "_new_version")
-    counts = flags.agg(
+
+    def metric(df: DataFrame, name: str, value: Column) -> DataFrame:
+        return df.agg(value.cast("long").alias("value")).select(F.lit(name).alias("metric"), "value")
+
+    key_counts = flags.agg(
         F.count(F.lit(1)).alias("source_keys"),
         F.count(F.when(F.col("_old").isNull(), 1)).alias("new_keys"),
         F.count(F.when(F.col("_old").isNotNull() & F.col("_new_version").isNotNull(), 1)).alias("changed"),
         F.count(F.when(F.col("_old").isNotNull() & F.col("_new_version").isNull(), 1)).alias("unchanged"),
-    )
-    missing = cur_before.join(src, _same(cur_before, src, keys), "left_anti").agg(F.count(F.lit(1)).alias("missing"))
-    aside = set_aside.agg(F.count(F.lit(1)).alias("set_aside"))
-    closed = (
-        after.where(~F.col("is_current") & (F.col("valid_to") == ts_lit(as_of)))
-        .join(current_rows(before).select("surrogate_key"), "surrogate_key", "left_semi")
-        .agg(F.count(F.lit(1)).alias("expired_rows"))
-    )
-    return (
-        counts.crossJoin(missing)
-        .crossJoin(aside)
-        .crossJoin(closed)
-        .select(
-            ts_lit(as_of).alias("snapshot_at"), "source_keys", "new_keys", "changed", "unchanged", "missing", "set_aside",
+    ).select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("metric"), F.col(n).cast("long").alias("value"))
+                    for n in ("source_keys", "new_keys", "changed", "unchanged")
+                ]
+            )
+        ).alias("m")
+    ).select("m.metric", "m.value")
+    parts = [
+        key_counts,
+        metric(cur_before.join(src, _same(cur_before, src, keys), "left_anti"), "missing", F.count(F.lit(1))),
+        metric(set_aside, "set_aside", F.count(F.lit(1))),
+        metric(
+            after.where(~F.col("is_current") & (F.col("valid_to") == ts_lit(as_of))).join(
+                current_rows(before).select("surrogate_key"), "surrogate_key", "left_semi"
+            ),
             "expired_rows",
-        )
-    )
+            F.count(F.lit(1)),
+        ),
+    ]
+    names = ["source_keys", "new_keys", "changed", "unchanged", "missing", "set_aside", "expired_rows"]
+    long = reduce(lambda a, b: a.unionByName(b), parts)
+    wide = long.groupBy().pivot("metric", names).agg(F.first("value"))
+    return wide.select(ts_lit(as_of).alias("snapshot_at"), *[F.col(n).cast("long").alias(n) for n in names])
