@@ -26,3 +26,24 @@ def test_change_summary_laws(spark, data_dir):
         assert (r["source_keys"], r["set_aside"]) == (source_keys, set_aside)
         assert r["new_keys"] + r["changed"] + r["unchanged"] == r["source_keys"]
         assert r["expired_rows"] >= 0 and r["missing"] >= 0
+
+
+def test_key_lifecycle_matches_pandas(spark, data_dir):
+    from lakewarden.operators import scd2
+
+    history = jobs.scd2_replay(spark, os.path.join(data_dir, "sf0.001"))
+    pdf = history.select("sku", "ean", "asin", "is_current", "surrogate_key", "ean_qty_per_sku").toPandas()
+    got = {
+        (r["sku"], r["ean"], r["asin"]): (r["versions"], r["current_rows"], r["current_qty"])
+        for r in scd2.key_lifecycle(history).collect()
+    }
+    want = {}
+    for key, g in pdf.groupby(["sku", "ean", "asin"], dropna=False):
+        key = tuple(None if (isinstance(k, float) and k != k) else k for k in key)
+        cur = g[g["is_current"]]
+        qty = None
+        if len(cur):
+            top = cur.sort_values("surrogate_key").iloc[-1]["ean_qty_per_sku"]
+            qty = None if top != top else int(top)
+        want[key] = (len(g), len(cur), qty)
+    assert got == want
