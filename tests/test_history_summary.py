@@ -47,3 +47,25 @@ def test_key_lifecycle_matches_pandas(spark, data_dir):
             qty = None if top != top else int(top)
         want[key] = (len(g), len(cur), qty)
     assert got == want
+
+
+def test_replay_resumes_after_a_stop(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from lakewarden.functions.formatting import ts_lit
+    from lakewarden.plans.history import replay
+    from lakewarden.sources.tables import fresh_dir, load_table
+
+    folder = os.path.join(data_dir, "sf0.001")
+    snaps, initial = load_table(spark, folder, "sku_snapshots"), load_table(spark, folder, "sku_history")
+    cols = ["surrogate_key", "sku", "ean", "asin", "ean_qty_per_sku", "valid_from", "valid_to", "is_current"]
+
+    def rows(df):
+        return sorted(tuple(str(r[c]) for c in cols) for r in df.collect())
+
+    once, _ = replay(fresh_dir(spark, "replay-once"), initial, snaps)
+    target = fresh_dir(spark, "replay-resume")
+    replay(target, initial, snaps.where(F.col("snapshot_at") < ts_lit("2024-05-01 00:00:00")))
+    resumed, loads = replay(target, initial, snaps)
+    assert rows(resumed) == rows(once)
+    assert all(load.as_of >= "2024-04-01" for load in loads)
