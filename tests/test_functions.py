@@ -95,3 +95,32 @@ def test_seconds_truncate_toward_zero(spark):
     )
     r = df.select(seconds_between("a", "b").alias("x"), seconds_between("b", "a").alias("y")).first()
     assert (r["x"], r["y"]) == (1, -1)
+
+
+def _friendly_exact(v):
+    from fractions import Fraction
+
+    units = ["B", "KB", "MB", "GB", "TB", "PB"]
+    q, k = Fraction(abs(v)), 0
+    while k < 5 and q >= 1024:
+        q /= 1024
+        k += 1
+    cents = q * 100
+    whole = cents.numerator // cents.denominator
+    rest = cents - whole
+    if rest > Fraction(1, 2) or (rest == Fraction(1, 2) and whole % 2 == 1):
+        whole += 1
+    sign = "-" if v < 0 else ""
+    return f"{sign}{whole // 100}.{whole % 100:02d} {units[k]}"
+
+
+def test_friendly_size_matches_exact_fractions(spark):
+    import random
+
+    rng = random.Random(7)
+    sizes = [0, 1, 1023, 1024, 1025, 1152, 1048575, 1048576, 2**40 - 1, 2**50, 2**60, 2**63 - 1]
+    sizes += [1024 * k + 5 * 1024 // 1000 for k in range(1, 40)]  # values near .005 ties
+    sizes += [rng.randrange(0, 2**rng.randrange(1, 63)) for _ in range(400)]
+    df = spark.createDataFrame([(s,) for s in sizes], "v bigint")
+    got = {r["v"]: r["t"] for r in df.select("v", friendly_size(F.col("v")).alias("t")).collect()}
+    assert {s: _friendly_exact(s) for s in sizes} == got
