@@ -124,3 +124,34 @@ def test_friendly_size_matches_exact_fractions(spark):
     df = spark.createDataFrame([(s,) for s in sizes], "v bigint")
     got = {r["v"]: r["t"] for r in df.select("v", friendly_size(F.col("v")).alias("t")).collect()}
     assert {s: _friendly_exact(s) for s in sizes} == got
+
+
+def test_pct_half_up_matches_exact_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    rng = random.Random(11)
+    pairs = [(p, w) for w in range(1, 60) for p in range(0, w + 1)]
+    pairs += [(rng.randrange(0, w + 1), w) for w in (rng.randrange(1, 10**9) for _ in range(300))]
+    df = spark.createDataFrame(pairs, "p long, w long")
+    got = {(r["p"], r["w"]): r["x"] for r in df.select("p", "w", pct_half_up("p", "w").alias("x")).collect()}
+    for p, w in pairs:
+        x = Fraction(100 * p, w) * 100
+        want = (x.numerator * 2 + x.denominator) // (2 * x.denominator)
+        assert got[(p, w)] == want / 100, (p, w)
+
+
+def test_fingerprint_ignores_order_and_case(spark):
+    import random
+
+    rng = random.Random(3)
+    alphabet = "abcXYZé_ .1"
+    rows = []
+    for _ in range(100):
+        names = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(1, 6))) for _ in range(rng.randrange(0, 6))]
+        shuffled = names[:]
+        rng.shuffle(shuffled)
+        rows.append((names, [n.swapcase() if rng.random() < 0.5 else n for n in shuffled]))
+    df = spark.createDataFrame(rows, "a array<string>, b array<string>")
+    out = df.select(fingerprint_of_names(F.col("a")).alias("x"), fingerprint_of_names(F.col("b")).alias("y")).collect()
+    assert all(r["x"] == r["y"] for r in out)
