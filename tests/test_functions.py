@@ -155,3 +155,23 @@ def test_fingerprint_ignores_order_and_case(spark):
     df = spark.createDataFrame(rows, "a array<string>, b array<string>")
     out = df.select(fingerprint_of_names(F.col("a")).alias("x"), fingerprint_of_names(F.col("b")).alias("y")).collect()
     assert all(r["x"] == r["y"] for r in out)
+
+
+def test_parse_iso_utc_matches_python(spark):
+    import random
+
+    rng = random.Random(5)
+    texts, want = [], []
+    for _ in range(300):
+        t = dt.datetime(2020, 1, 1) + dt.timedelta(seconds=rng.randrange(0, 10**8), microseconds=rng.randrange(0, 10**6))
+        digits = rng.choice([0, 1, 3, 6])
+        base = t.strftime("%Y-%m-%dT%H:%M:%S") + (("." + f"{t.microsecond:06d}"[:digits]) if digits else "")
+        zone = rng.choice(["", "Z", "+02:00", "-05:30", "+00:00"])
+        text = base + zone
+        parsed = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+        if parsed.tzinfo is not None:
+            parsed = parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        texts.append((text,))
+        want.append(parsed)
+    got = [r["r"] for r in spark.createDataFrame(texts, "v string").select(parse_iso_utc(F.col("v")).alias("r")).collect()]
+    assert got == want
