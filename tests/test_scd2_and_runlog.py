@@ -122,3 +122,16 @@ def test_failure_streaks_boundaries(spark):
     )
     got = sorted((r["notebook_name"], r["first_log_id"], r["last_log_id"], r["length"]) for r in runlog.failure_streaks(log).collect())
     assert got == [("a", 1, 2, 2), ("a", 4, 6, 3), ("b", 7, 8, 2)]
+
+
+def test_dense_ids_with_ties_stay_unique_and_dense(spark):
+    from lakewarden.operators.keys import dense_ids
+
+    df = spark.range(0, 3000).select((F.col("id") % 7).alias("k"), F.col("id"))
+    ids = sorted(r["i"] for r in dense_ids(df, [F.col("k")], start=100, id_col="i", partitions=5).collect())
+    assert ids == list(range(101, 3101))
+    by_key = {}
+    for r in dense_ids(df, [F.col("k")], start=0, id_col="i", partitions=5).collect():
+        by_key.setdefault(r["k"], []).append(r["i"])
+    lows = sorted((min(v), max(v), k) for k, v in by_key.items())
+    assert all(a[1] < b[0] for a, b in zip(lows, lows[1:]))
