@@ -21,8 +21,13 @@ from lakewarden.sources.tables import load_table, materialize
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` less the rows whose doc_id is in ``dropped``; rows without an id stay.
+
+    The ids are written first, so that Spark knows their size before it decides
+    whether the texts have to be shuffled.
+    """
+    ids = materialize(dropped.select(F.col("doc_id").alias("_dropped")).distinct(), "dropped")
+    return docs.join(ids, docs["doc_id"] == ids["_dropped"], "left_anti")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
