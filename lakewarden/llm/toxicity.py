@@ -117,23 +117,24 @@ def learn_grammar(labelled: DataFrame) -> Grammar:
     sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
 
-    def count(wanted: set[str] | None, name: str):
+    def count(wanted: set[str] | None):
         def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found: dict[str, int] = {}
             for part in parts:
                 for text in part["text"]:
                     for stem in stems_of(text) if wanted is None else stems_of(text) & wanted:
                         found[stem] = found.get(stem, 0) + 1
-            yield pd.DataFrame({"stem": list(found), name: list(found.values())})
+            if found:
+                yield pd.DataFrame({"stem": list(found), "n": list(found.values())})
 
         return run
 
     frequent = (
-        texts.where("toxic = 1").select("text").mapInPandas(count(None, "n"), "stem string, n long")
+        texts.where("toxic = 1").select("text").mapInPandas(count(None), "stem string, n long")
         .groupBy("stem").agg(F.sum("n").alias("n")).where(F.col("n") >= max(3, 0.02 * toxic))
     )
     bad = {row["stem"]: row["n"] for row in frequent.collect()}  # stems of at least a fiftieth of a bounded sample
-    fine = texts.where("toxic = 0").select("text").mapInPandas(count(set(bad), "n"), "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
+    fine = texts.where("toxic = 0").select("text").mapInPandas(count(set(bad)), "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
     good = {row["stem"]: row["n"] for row in fine.collect()}
     learned = choose_stems({stem: (n, good.get(stem, 0)) for stem, n in bad.items()}, toxic, clean)
     known = {stem: DEFAULT_WEIGHT for stem in INSULTS}
