@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-ddTHH:mm:ss, an optional fraction of 1 to 6 digits, then an optional
 # 'Z' or +HH:MM / -HH:MM offset.
-ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
+ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_iso_utc(text: Column) -> Column:

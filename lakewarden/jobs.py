@@ -498,9 +498,15 @@ def run_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The run log after appending new outcomes with continuing ids."""
-    outcomes = runlog.run_outcomes(load_table(spark, tables_dir, "run_payloads"))
-    return runlog.append_run_log(load_table(spark, tables_dir, "execution_log"), outcomes, RUNLOG_AS_OF)
+    """The stored run log after appending new outcomes with continuing ids."""
+    from lakewarden.plans.runlog_job import log_outcomes, open_log
+
+    work = fresh_dir(spark, "runlog")
+    log_outcomes(
+        load_table(spark, tables_dir, "run_payloads"), f"{work}/execution_log", work, RUNLOG_AS_OF,
+        seed=load_table(spark, tables_dir, "execution_log"),
+    )
+    return open_log(spark, f"{work}/execution_log")
 
 
 def failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

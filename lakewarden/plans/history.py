@@ -40,14 +40,15 @@ def _text(ts) -> str:
 def apply_load(history_dir: str, initial: DataFrame, snapshots: DataFrame, as_of: str) -> tuple[DataFrame, Load]:
     """Apply one snapshot to the newest stored version (or ``initial`` when
     nothing is stored yet), write the result as the next version and the
-    set-aside keys beside it. Returns the stored history and the load record."""
+    set-aside keys beside it. Returns the stored history and the load record.
+    A load older than the history is refused before anything is written."""
     spark = snapshots.sparkSession
     v = store.latest_version(spark, history_dir)
+    before = initial.select(*scd2.HISTORY_COLUMNS) if v is None else spark.read.parquet(store.version_path(history_dir, v))
+    after, set_aside = scd2.apply_snapshot(before, snapshots, as_of)
     if v is None:
-        v, _ = store.write_version(initial.select(*scd2.HISTORY_COLUMNS), history_dir)
+        v, _ = store.write_version(before, history_dir)
     before_path = store.version_path(history_dir, v)
-    before = spark.read.parquet(before_path)
-    after, set_aside = scd2.apply_snapshot(before, snapshots, as_of)
     nv, stored = store.write_version(after, history_dir)
     set_aside.write.mode("overwrite").parquet(f"{history_dir}/_quarantine/v={nv:08d}")
     return stored, Load(as_of, before_path, store.version_path(history_dir, nv))

@@ -2,11 +2,11 @@
 append the rest to the stored log, and emit one alert per new failure.
 
 The stored log is a folder holding the log as it was first stored (``seed``)
-and one sub-folder per logging run (``runs/run=<id>``) with that run's rows
-and alerts. A run computes its rows against the log *without* its own folder
-and then overwrites that folder, so rerunning it after a crash, at any point,
-rewrites the same rows and alerts instead of adding them twice; stored rows
-of other runs are never rewritten.
+and one committed version per logging run with the rows that it added
+(``runs``). A run skips what any earlier run has logged and never rewrites
+stored rows, so running it again adds nothing. Alerts are written after the
+rows, for every logged failure that has none yet: a run that stops in between
+leaves its alerts to the next one.
 """
 
 from __future__ import annotations
@@ -23,46 +23,41 @@ EMPTY_LOG = (
 )
 
 
-def open_log(spark: SparkSession, log_dir: str, seed: DataFrame | None = None, without_run: str | None = None) -> DataFrame:
+def _committed(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The rows of all committed versions under ``folder``."""
+    versions = store.committed_versions(spark, folder)
+    return spark.read.parquet(*[store.version_path(folder, v) for v in versions]) if versions else None
+
+
+def open_log(spark: SparkSession, log_dir: str, seed: DataFrame | None = None) -> DataFrame:
     """The stored log (seed plus every run's rows), created from ``seed`` (or
-    empty) if missing; ``without_run`` leaves that run's rows out."""
+    empty) if missing."""
     seed_dir = f"{log_dir}/seed"
     if not store.exists(spark, seed_dir):
         first = seed.select(*runlog.LOG_COLUMNS) if seed is not None else spark.createDataFrame([], EMPTY_LOG)
         first.write.mode("ignore").parquet(seed_dir)
     log = spark.read.parquet(seed_dir).select(*runlog.LOG_COLUMNS)
-    runs_dir = f"{log_dir}/runs"
-    if store.exists(spark, runs_dir):
-        runs = spark.read.parquet(runs_dir)
-        if "run" in runs.columns and "log_id" in runs.columns:
-            if without_run is not None:
-                runs = runs.where(F.col("run") != without_run)
-            log = log.unionByName(runs.select(*runlog.LOG_COLUMNS))
-    return log
-
-
-def _run_id(as_of: str) -> str:
-    return as_of.replace(" ", "T").replace(":", "")
+    added = _committed(spark, f"{log_dir}/runs")
+    return log if added is None else log.unionByName(added.select(*runlog.LOG_COLUMNS))
 
 
 def log_outcomes(payloads: DataFrame, log_dir: str, work_dir: str, as_of: str, seed: DataFrame | None = None) -> DataFrame:
-    """Run the logging job for the run stamped ``as_of`` and return the rows it
-    added. Side outputs: ``<work_dir>/quarantine`` (payloads that do not
-    parse) and ``<log_dir>/alerts/run=<id>`` (one JSON message per added failed row)."""
+    """Run the logging job at ``as_of`` and return the rows it added, none if all
+    outcomes were logged before. Side outputs: ``<work_dir>/quarantine`` (payloads
+    that do not parse) and ``<log_dir>/alerts`` (one JSON message per added failed row)."""
     spark = payloads.sparkSession
-    run = _run_id(as_of)
-    before = open_log(spark, log_dir, seed, without_run=run)
+    before = open_log(spark, log_dir, seed)
     runlog.quarantine(payloads).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
-    added = runlog.new_log_rows(before, runlog.run_outcomes(payloads), as_of)
-    run_dir = f"{log_dir}/runs/run={run}"
-    added.write.mode("overwrite").parquet(run_dir)
-    added = spark.read.parquet(run_dir)
-    alerts = added.where(F.col("status") == "FAILED").select(
+    _, added = store.write_version(runlog.new_log_rows(before, runlog.run_outcomes(payloads), as_of), f"{log_dir}/runs")
+    alerts = _committed(spark, f"{log_dir}/runs").where(F.col("status") == "FAILED").select(
         "pipeline_run_id",
         "notebook_name",
         runlog.alert_json(
             F.col("pipeline_run_id"), F.col("notebook_name"), F.col("error_message"), runlog.utc_text(F.col("logged_at"))
         ).alias("alert_json"),
     )
-    alerts.write.mode("overwrite").parquet(f"{log_dir}/alerts/run={run}")
+    sent = _committed(spark, f"{log_dir}/alerts")
+    if sent is not None:
+        alerts = alerts.join(sent, ["pipeline_run_id", "notebook_name"], "left_anti")
+    store.write_version(alerts, f"{log_dir}/alerts")
     return added

@@ -37,9 +37,7 @@ def save_catalog(summary: DataFrame, table: str = "lake_file_metadata") -> DataF
     spark = summary.sparkSession
     table_dir = f"{storage_root(spark)}/tables/{table}"
     _, stored = store.write_version(summary, table_dir)
-    return stored.select(
-        "file_name", "folder", "file_extension", "file_size_bytes", "scan_status", "schema_fingerprint", "row_count"
-    )
+    return stored
 
 
 def with_modified(catalog: DataFrame, files: DataFrame) -> DataFrame:

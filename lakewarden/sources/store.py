@@ -27,6 +27,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file, replacing what it held."""
+    fs, hpath, _ = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers under ``table_dir`` that finished writing, ascending."""
     fs, hpath, jvm = _fs(spark, table_dir)
