@@ -20,6 +20,7 @@ from lakewarden.operators import lake_health as health
 from lakewarden.operators import reports
 from lakewarden.operators import runlog
 from lakewarden.operators import scd2
+from lakewarden.operators.relationships import relationships
 from lakewarden.sources import listing as lst
 from lakewarden.sources.tables import fresh_dir, load_table, materialize
 
@@ -390,6 +391,11 @@ def profile_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def table_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns whose values all occur in a key of another warehouse table."""
+    return relationships({name: load_table(spark, tables_dir, name) for name in WAREHOUSE_TABLES})
+
+
 # -- SCD2 history --------------------------------------------------------------------------
 
 SCD2_AS_OF = "2024-01-01 06:00:00"
@@ -477,6 +483,13 @@ def scd2_history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scd2.history_check(load_table(spark, tables_dir, "sku_history"))
 
 
+def scd2_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history with one unbroken line of versions per key, as a new version."""
+    from lakewarden.plans.history import repair_history
+
+    return repair_history(fresh_dir(spark, "scd2"), load_table(spark, tables_dir, "sku_history"))
+
+
 def snapshot_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot rows that cannot load: one key with two values in one snapshot."""
     return scd2.snapshot_quarantine(load_table(spark, tables_dir, "sku_snapshots"))
@@ -509,6 +522,11 @@ def append_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_log(spark, f"{work}/execution_log")
 
 
+def run_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs, failures, first failure and length of every pipeline run in the log."""
+    return runlog.run_overview(append_run_log(spark, tables_dir))
+
+
 def failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One chat alert per failed job outcome."""
     return runlog.failure_alerts(runlog.run_outcomes(load_table(spark, tables_dir, "run_payloads")), RUNLOG_AS_OF)

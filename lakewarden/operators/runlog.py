@@ -77,6 +77,27 @@ def run_outcomes(payloads: DataFrame) -> DataFrame:
     )
 
 
+def run_overview(log: DataFrame) -> DataFrame:
+    """One row per pipeline run: its jobs and failures, the first failure, and
+    the time from the earliest start to the latest end.
+
+    The first failure is the failed row with the earliest start; unknown starts
+    come last and ties go to the smallest log_id.
+    """
+    failed = F.when(
+        F.col("status") == "FAILED",
+        F.struct(F.col("start_time").isNull().alias("unknown"), "start_time", "log_id", "notebook_name", "error_message"),
+    )
+    runs = log.groupBy("pipeline_run_id").agg(
+        F.count("*").alias("jobs"), F.count(failed).alias("failures"), F.min(failed).alias("first"),
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+    )
+    return runs.select(
+        "pipeline_run_id", "jobs", "failures", F.col("first.notebook_name").alias("failed_job"), "first.error_message",
+        "start_time", "end_time", seconds_between("start_time", "end_time").cast("long").alias("elapsed_sec"),
+    )
+
+
 def run_duration(outcomes: DataFrame) -> DataFrame:
     """Whole seconds each job ran, truncated toward zero; negatives kept."""
     return outcomes.select(

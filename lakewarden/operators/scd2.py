@@ -208,6 +208,23 @@ def history_check(history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     )
 
 
+def repair(history: DataFrame, keys: list[str] = KEYS, tracked: str = "ean_qty_per_sku") -> DataFrame:
+    """The history with one unbroken line of versions per key, the last one current.
+
+    Of versions that start together one stays: one with a value before one
+    without, then the smallest surrogate key. Each version ends where the next begins.
+    """
+    from pyspark.sql import Window
+
+    best = F.min(F.struct(F.col(tracked).isNull().alias("_empty"), "surrogate_key", tracked)).alias("_v")
+    kept = history.groupBy(*keys, "valid_from").agg(best).select(*keys, "valid_from", "_v.surrogate_key", f"_v.{tracked}")
+    following = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
+    return kept.withColumn("_next", following).select(
+        "surrogate_key", *keys, tracked, "valid_from",
+        F.coalesce("_next", ts_lit(OPEN_END)).alias("valid_to"), F.col("_next").isNull().alias("is_current"),
+    )
+
+
 def snapshot_quarantine(snapshots: DataFrame, keys: list[str] = KEYS, tracked: str = "ean_qty_per_sku") -> DataFrame:
     """Keys with more than one distinct value in one snapshot (NULL counts as a
     value); identical repeats alone never qualify."""

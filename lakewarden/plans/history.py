@@ -76,6 +76,17 @@ def replay(history_dir: str, initial: DataFrame, snapshots: DataFrame) -> tuple[
     return stored, loads
 
 
+def repair_history(history_dir: str, history: DataFrame) -> DataFrame:
+    """Repair ``history``, write the rows set aside and then the repaired history
+    as the next version of ``history_dir``."""
+    repaired = scd2.repair(history)
+    latest = store.latest_version(history.sparkSession, history_dir)
+    version = 0 if latest is None else latest + 1
+    set_aside = history.join(repaired, "surrogate_key", "left_anti")
+    set_aside.write.mode("overwrite").parquet(f"{history_dir}/_set_aside/v={version:08d}")
+    return store.write_version(repaired, history_dir)[1]
+
+
 def change_summary(spark: SparkSession, snapshots: DataFrame, loads: list[Load]) -> DataFrame:
     """Per load: new, changed, unchanged, missing and set-aside keys and rows
     closed, from the stored versions before and after it."""
