@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.formatting import friendly_size
 from lakewarden.functions.paths import file_extension, parent_folder
 from lakewarden.operators import catalog as cat
+from lakewarden.operators import composite
 from lakewarden.operators import discovery as disc
 from lakewarden.operators import profile as prof
 from lakewarden.operators import lake_health as health
@@ -125,7 +126,7 @@ def schema_fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, null percentage per column and null columns of each read file."""
     lake = Lake(spark, tables_dir)
-    return cat.file_profile(lake.read_ok(), lake.fields, lake.cells)
+    return cat.file_profile(lake.read_ok(), lake.fields, cat.row_sets(lake.cells))
 
 
 def file_previews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,6 +360,11 @@ def key_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.key_candidates(load_table(spark, tables_dir, "orders"), "orders")
 
 
+def composite_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest sets of up to three columns that identify the rows of lineitem."""
+    return composite.composite_keys(load_table(spark, tables_dir, "lineitem"), "lineitem")
+
+
 def profile_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles of every warehouse table, in one job when all tables profile
     cleanly. If that job fails, each table is profiled in its own job and a

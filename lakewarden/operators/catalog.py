@@ -134,16 +134,16 @@ def row_sets(cells: DataFrame) -> DataFrame:
     return cells.groupBy("file_path", "row_no").agg(filled.alias("filled"))
 
 
-def position_counts(cells: DataFrame) -> DataFrame:
+def position_counts(rows: DataFrame) -> DataFrame:
     """Per file, one map: position -> rows with a non-null cell there, plus
-    the key 0 -> number of rows. Built from one pass over the cells; the map
-    has one entry per column, so it stays small whatever the file's size.
+    the key 0 -> number of rows. ``rows`` has one row per data row with its
+    ``filled`` positions; the map has one entry per column, so it stays small
+    whatever the file's size.
 
     Columns: file_path, _cnt.
     """
     return (
-        row_sets(cells)
-        .select("file_path", F.explode(F.concat(F.array(F.lit(0)), F.col("filled"))).alias("position"))
+        rows.select("file_path", F.explode(F.concat(F.array(F.lit(0)), F.col("filled"))).alias("position"))
         .groupBy("file_path", "position")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("file_path")
@@ -151,23 +151,22 @@ def position_counts(cells: DataFrame) -> DataFrame:
     )
 
 
-def file_profile(read_ok: DataFrame, fields: DataFrame, cells: DataFrame) -> DataFrame:
+def file_profile(read_ok: DataFrame, fields: DataFrame, rows: DataFrame) -> DataFrame:
     """Per read file: exact row count, null percentage per column and the
     columns holding any null.
 
-    A file's rows are its distinct ``row_no`` values; a field without a cell in
-    a row is null there. Percentages round half up to 2 decimals on the exact
+    ``rows`` holds the filled positions of every data row, as :func:`row_sets`
+    gives them; a field that is not among them is null there. Percentages round half up to 2 decimals on the exact
     ratio; for a repeated name the last position's entry is kept in the map.
     ``has_nulls_in_cols`` lists every field with a null, in position order, or
     is NULL when none has. Both are NULL for a file with no rows.
 
-    The cell table is read once: per (file, row) the filled positions are
-    collected, each row also counts once under the marker position 0, and the
-    per-(file, position) counts are gathered into one small map per file.
+    The rows are read once: each counts under its filled positions and under the
+    marker position 0, and the counts are gathered into one small map per file.
 
     Columns: file_path, row_count, null_pct_per_col, has_nulls_in_cols.
     """
-    counted = position_counts(cells)
+    counted = position_counts(rows)
     flds = _sorted_fields(unique_fields(fields).join(read_ok, "file_path", "left_semi"))
     j = read_ok.join(counted, "file_path", "left").join(flds, "file_path", "left")
     rc = F.coalesce(F.element_at("_cnt", F.lit(0)), F.lit(0)).cast("long")
@@ -277,13 +276,18 @@ def build_catalog(
         status = scan_status(files, reads)
     ok = read_files(status)
     desc = describe_schema(ok, fields)
-    prof = file_profile(ok, fields, cells)
+    prof = file_profile(ok, fields, row_sets(cells))
     samples = (
         file_previews(ok, fields, cells, n)
         .groupBy("file_path")
         .agg(F.array_sort(F.collect_list(F.struct("row_no", "sample_json"))).alias("_s"))
         .select("file_path", F.transform("_s", lambda x: x["sample_json"]).alias("sample_values"))
     )
+    return catalog_rows(files, status, desc, prof, samples, as_of_col)
+
+
+def catalog_rows(files: DataFrame, status: DataFrame, desc: DataFrame, prof: DataFrame, samples: DataFrame, as_of: Column) -> DataFrame:
+    """The catalog's columns for every row of ``files``, from its parts keyed by file_path."""
     j = (
         files.join(status, "file_path", "left")
         .join(desc, "file_path", "left")
@@ -309,7 +313,7 @@ def build_catalog(
         "null_pct_per_col",
         "sample_values",
         partition_keys(F.col("file_path")).alias("partition_columns"),
-        as_of_col.alias("scan_timestamp"),
+        as_of.alias("scan_timestamp"),
         "scan_status",
         "scan_error",
     )

@@ -81,3 +81,16 @@ def write_version(df: DataFrame, table_dir: str) -> tuple[int, DataFrame]:
     path = version_path(table_dir, version)
     df.write.mode("overwrite").parquet(path)
     return version, spark.read.parquet(path)
+
+
+def save_table(df: DataFrame, table_dir: str, name: str) -> DataFrame:
+    """Write ``df`` as the next version and let the SQL table ``name`` point to it."""
+    spark = df.sparkSession
+    version, stored = write_version(df, table_dir)
+    path = version_path(table_dir, version)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path, "parquet")
+    return stored
