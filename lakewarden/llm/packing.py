@@ -9,6 +9,8 @@ add up to the least. That keeps the gaps varied, so later pieces find one that f
 from __future__ import annotations
 
 import base64
+import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -25,17 +27,39 @@ END_OF_DOCUMENT = 0
 _PIECES_PER_TASK = 100_000
 #: How byte-level BPE vocabularies of this kind split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: tiktoken backtracks over white space and fails on a run of a million characters.
+_LONGEST_GAP = 500_000
+
+
+@lru_cache
+def _tokenizer(json_file: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(json_file)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
 @lru_cache
 def encoder(rank_file: str) -> Callable[[str], list[int]]:
     """The encoder of a byte-level BPE rank file; strings of special tokens are
-    ordinary text. It is built once per Python worker."""
+    ordinary text. It is built once per Python worker.
+
+    Texts with very long runs of white space are encoded by the same vocabulary's
+    ``.json`` file beside ``rank_file``, which gives the same ids more slowly.
+    """
     import tiktoken
 
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        if len(text) > _LONGEST_GAP and any(gap.end() - gap.start() > _LONGEST_GAP for gap in re.finditer(r"\s+", text)):
+            return _tokenizer(os.path.splitext(rank_file)[0] + ".json").encode(text, add_special_tokens=False).ids
+        return fast(text)
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, rank_file: str, capacity: int, id_col: str = "doc_id", text: str = "text") -> DataFrame:

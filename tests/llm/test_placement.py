@@ -49,6 +49,7 @@ def test_benchmark_items_are_found_with_a_few_words_changed(spark):
 def test_packing_is_an_exact_round_trip(spark):
     rng = random.Random(6)
     texts = [None, "", "a  b", " \n x", "It's <|endoftext|> é\n\n"] + [" ".join(rng.choice(["the", "Wörter", "x1", "a."]) for _ in range(rng.randrange(400))) for _ in range(60)]
+    texts += ["a" + " " * 1_100_000 + "<|endoftext|> b", "\n" * 1_100_000]
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
