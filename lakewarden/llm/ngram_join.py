@@ -224,7 +224,9 @@ def similar_documents(
             (F.col("part") > F.col("with")).cast("int").alias("side"),
         )
     )
-    groups = int(members.agg(F.sum(F.size("found"))).first()[0] or 0) // _ROWS_PER_TASK_GROUP + 1
+    # A class is copied into every block of its part of a bucket, so the copies set the number of groups.
+    copied = members.select(F.explode("found.members").alias("members")).agg(F.sum(F.ceil(F.col("members") / BLOCK)))
+    groups = int(copied.first()[0] or 0) // _ROWS_PER_TASK_GROUP + 1
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = [_compare(block, threshold) for _, block in rows.groupby(["bucket", "row", "col"], sort=False)]

@@ -1,10 +1,14 @@
 """Exact and near duplicates against brute force, on rows made up for the tests."""
 
 import hashlib
+import os
 import random
+import uuid
+from collections import Counter
 
 import pytest
 
+from lakewarden.llm import ngram_join
 from lakewarden.llm.components import connected_components
 from lakewarden.llm.exact_dedup import directory, duplicate_groups
 from lakewarden.llm.ngram_join import band_plan, similar_documents
@@ -60,6 +64,27 @@ def test_a_group_larger_than_a_block_keeps_its_links(spark, monkeypatch):
     assert [(r["class_id"], r["links"]) for r in found] == [(0, 18)] * 19
 
 
+def test_a_large_group_is_compared_in_small_shares(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("lakewarden.llm.ngram_join.BLOCK", 4)
+    monkeypatch.setattr("lakewarden.llm.ngram_join._ROWS_PER_TASK_GROUP", 50)
+    compare = ngram_join._compare
+
+    def noted(block, threshold):
+        (tmp_path / f"{block['task'].iat[0]}-{len(block)}-{uuid.uuid4()}").touch()
+        return compare(block, threshold)
+
+    monkeypatch.setattr("lakewarden.llm.ngram_join._compare", noted)
+    words = [f"w{k}" for k in range(200)]
+    texts = [(i, " ".join(words[:-1] + [f"end{i}"])) for i in range(80)]
+    found = similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [(r["class_id"], r["links"]) for r in found] == [(0, 79)] * 80
+    shares = Counter()
+    for name in os.listdir(tmp_path):
+        task, rows, _ = name.split("-", 2)
+        shares[task] += int(rows)
+    assert sum(shares.values()) >= 80 * 20 and max(shares.values()) <= 150
+
+
 def test_similar_documents_with_repeated_rows_null_ids_and_no_rows(spark):
     text = "a b c d e f g"
     frame = spark.createDataFrame([(7, text), (7, text), (None, text), (None, None)], "doc_id long, text string")
