@@ -20,40 +20,57 @@ from lakewarden.llm.queries import labelled_ids, rank_file
 from lakewarden.sources.tables import load_table, materialize
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_id`` in the order of doc_id, rows without one first.
+
+    A doc_id may be missing, repeated or shared by different texts, so the stages
+    tell rows apart by this number. It is stored, as it depends on how rows are dealt.
+    """
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    ordered = placed.repartitionByRange("doc_id", "_place").sortWithinPartitions("doc_id", "_place").drop("_place")
+    return materialize(ordered.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``dropped``; rows without an id stay.
+    """``docs`` less the rows whose row_id is in the column doc_id of ``dropped``.
 
     The ids are written first, so that Spark knows their size before it decides
     whether the texts have to be shuffled.
     """
     ids = materialize(dropped.select(F.col("doc_id").alias("_dropped")).distinct(), "dropped")
-    return docs.join(ids, docs["doc_id"] == ids["_dropped"], "left_anti")
+    return docs.join(ids, docs["row_id"] == ids["_dropped"], "left_anti")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that do not read like those labelled as good."""
+    """Number the rows and reject documents that do not read like those labelled as good."""
+    docs = number_rows(docs)
     good = labelled_ids(load_table(spark, sf_dir, "labels"), "quality", 1)
     return resample(docs, good).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return without(docs, duplicate_groups(docs).where("not kept"))
+    """Keep one row, the last, of each group of equal texts."""
+    return without(docs, duplicate_groups(docs, "row_id").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    return without(docs, similar_documents(docs).where("doc_id != class_id"))
+    """Keep one row, the first, of each group of near copies."""
+    return without(docs, similar_documents(docs, "row_id").where("doc_id != class_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    return without(docs, find_items(docs, load_table(spark, sf_dir, "benchmark")))
+    return without(docs, find_items(docs, load_table(spark, sf_dir, "benchmark"), "row_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the remaining documents in sequences of at most 2048 tokens."""
-    return pack_documents(docs, rank_file())
+    """Place the remaining documents in sequences of at most 2048 tokens.
+
+    Pieces belong together by ``row_id``; ``doc_id`` is the document's own id.
+    """
+    packed = pack_documents(docs, rank_file(), id_col="row_id").withColumnRenamed("doc_id", "row_id")
+    named = docs.select("row_id", "doc_id").join(packed, "row_id")
+    return named.select("doc_id", *packed.columns)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

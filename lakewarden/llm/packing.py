@@ -142,6 +142,6 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return dealt.groupBy("_task").applyInPandas(fill, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, rank_file: str, capacity: int = 2048) -> DataFrame:
-    """Tokenise ``docs`` (doc_id, text) and pack them: one row per piece."""
-    return pack(materialize(token_pieces(docs, rank_file, capacity), "pieces"), capacity)
+def pack_documents(docs: DataFrame, rank_file: str, capacity: int = 2048, id_col: str = "doc_id") -> DataFrame:
+    """Tokenise ``docs`` (``id_col``, text) and pack them: one row per piece."""
+    return pack(materialize(token_pieces(docs, rank_file, capacity, id_col), "pieces"), capacity)
