@@ -1,10 +1,10 @@
-"""Exact deduplication over an extendible-hash index on shared files.
+"""Exact deduplication, with the groups stored in extendible-hash order.
 
-Every text gets a 64-bit key. A directory maps the leading bits of a key to a
+Equal texts are merged by grouping on a 64-bit key and the text itself, so a text
+with countless copies fills no task, and texts whose keys collide stay apart. The
+groups are stored by bucket: a directory maps the leading bits of a key to a
 bucket; it doubles, and so splits, while a bucket holds more keys than it may.
-Owner tasks each write the buckets of one key range. Within a bucket, texts whose
-keys collide are chained and told apart by their bytes. Equal texts are merged
-before they are shuffled, so a text with countless copies fills no bucket.
+Rows find their group by key and SHA-256, not through the directory.
 """
 
 from __future__ import annotations
