@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from lakewarden.sources.tables import materialize
 
-MATCH_SCHEMA = "doc_id long, item_id long, distance int, start_word int, end_word int"
+MATCH_SCHEMA = "doc_id long, item_id long, distance int, start_word int, end_word int, short boolean"
 _BREAKS = re.compile(r"[\W_]+")
+#: Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 class Item(NamedTuple):
@@ -29,8 +31,19 @@ class Item(NamedTuple):
 
 
 def word_text(text: str | None) -> str:
-    """The words of ``text`` in lower case, each with a space on either side."""
-    return f" {_BREAKS.sub(' ', (text or '').lower()).strip()} "
+    """The words of ``text`` in lower case, each with a space on either side.
+
+    In scripts without spaces every character is a word.
+    """
+    plain = (text or "").lower()
+    if not plain.isascii():
+        plain = _UNSPACED.sub(r" \g<0> ", plain)
+    return f" {_BREAKS.sub(' ', plain).strip()} "
+
+
+def word_count(words: list[str]) -> float:
+    """The length of a text in words; a character that is a word of its own counts half."""
+    return len(words) - sum(bool(_UNSPACED.match(word)) for word in words) / 2
 
 
 def pieces(words: list[str], budget: int) -> list[tuple[int, list[str]]]:
@@ -98,6 +111,9 @@ class ItemSearch:
             at_word += plain.count(" ", counted, start) if start >= counted else -plain.count(" ", start, counted)
             counted = start
             for item, offset in found:
+                if not item.budget:  # its only piece is the whole item
+                    best.setdefault(item.item_id, (0, at_word, at_word + len(item.words)))
+                    continue
                 origin = at_word - offset
                 if (item.item_id, origin) in seen:
                     continue
@@ -118,6 +134,7 @@ def find_items(
     error_rate: float = 0.2,
     least_words: int = 5,
     block_items: int = 20_000,
+    short_items: bool = False,
 ) -> DataFrame:
     """(doc_id, item_id, distance, start_word, end_word): every benchmark item that a
     document holds with at most ``error_rate`` of its words inserted, deleted or
@@ -125,8 +142,13 @@ def find_items(
 
     Case, punctuation and white space do not count. Items are searched in blocks
     of ``block_items``, so each automaton is bounded, whatever the benchmark's size.
-    Items of fewer than ``least_words`` words, null and empty ones match nothing:
-    ordinary wording would. Repeated rows of a document each report their matches.
+    Null and empty items match nothing. Repeated rows of a document each report
+    their matches. In scripts without spaces characters are counted as words.
+
+    Items of fewer than ``least_words`` words, or twice as many such characters,
+    are often ordinary wording and no reason to drop a document. They are left out
+    unless ``short_items`` is set: then their exact copies are found too, and a
+    column ``short`` tells them apart.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -138,19 +160,26 @@ def find_items(
     for block in range(blocks):
         rows = stored.where(F.col("block") == block) if blocks > 1 else stored
         wanted = [(row["item_id"], word_text(row["item"]).split()) for row in rows.toLocalIterator()]
-        chosen = spark.sparkContext.broadcast([Item(i, words, int(len(words) * error_rate)) for i, words in wanted if len(words) >= least_words])
+        long = [Item(i, words, int(len(words) * error_rate)) for i, words in wanted if word_count(words) >= least_words]
+        short = [Item(i, words, 0) for i, words in wanted if short_items and words and word_count(words) < least_words]
+        chosen = spark.sparkContext.broadcast([(False, long), (True, short)])
 
         def search(batches: Iterator[pa.RecordBatch], chosen=chosen) -> Iterator[pa.RecordBatch]:
-            if not chosen.value:
+            searches = [(is_short, ItemSearch(items)) for is_short, items in chosen.value if items]
+            if not searches:
                 return
-            found = ItemSearch(chosen.value)
             for batch in batches:
                 ids = batch.column(0).to_pylist()
-                rows = [(doc, *match) for doc, text in zip(ids, batch.column(1)) for match in found.matches(text.as_py())]
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
-                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else ((),) * 5, types)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "distance", "start_word", "end_word"])
+                rows = [
+                    (doc, *match, is_short)
+                    for doc, text in zip(ids, batch.column(1))
+                    for is_short, found in searches
+                    for match in found.matches(text.as_py())
+                ]
+                types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_())
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else ((),) * 6, types)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "distance", "start_word", "end_word", "short"])
 
         part = texts.mapInArrow(search, MATCH_SCHEMA)
         result = part if result is None else result.unionByName(part)
-    return result
+    return result if short_items else result.drop("short")

@@ -52,8 +52,9 @@ def rank_file() -> str:
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Benchmark items that documents hold, so that they can be kept out of training."""
-    return find_items(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"))
+    """Benchmark items that documents hold, so that they can be kept out of training;
+    ``short`` marks those that may be ordinary wording."""
+    return find_items(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"), short_items=True)
 
 
 def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

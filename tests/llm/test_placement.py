@@ -46,6 +46,16 @@ def test_benchmark_items_are_found_with_a_few_words_changed(spark):
     assert find_items(frame.limit(0), bench).count() == find_items(frame, bench.limit(0)).count() == 0
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    docs = [(1, "你好。这座湖的北岸最高的山叫什么名字？再见"), (2, "这座湖的北岸最大的山叫什么名字"), (3, "So, what IS it? What is"), (4, "whatis 湖的南岸")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(10, "这座湖的北岸最高的山叫什么名字"), (11, "what is"), (12, "湖的北岸"), (13, "?")], "item_id long, text string")
+    found = {tuple(r) for r in find_items(frame, bench, short_items=True).collect()}
+    long = {(1, 10, 0, 2, 17), (2, 10, 1, 0, 15)}
+    assert found == {(*r, False) for r in long} | {(1, 12, 0, 4, 8, True), (2, 12, 0, 2, 6, True), (3, 11, 0, 1, 3, True)}
+    assert {tuple(r) for r in find_items(frame, bench).collect()} == long
+
+
 def test_packing_is_an_exact_round_trip(spark):
     rng = random.Random(6)
     texts = [None, "", "a  b", " \n x", "It's <|endoftext|> é\n\n"] + [" ".join(rng.choice(["the", "Wörter", "x1", "a."]) for _ in range(rng.randrange(400))) for _ in range(60)]
