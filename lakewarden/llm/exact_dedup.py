@@ -21,9 +21,14 @@ BUCKET_KEYS = 100_000
 MOST_BITS = 14
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z lower-cased and nothing else changed."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def normalised(text: Column) -> Column:
-    """``text`` with A-Z lower-cased and nothing else changed; null is empty."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    """``text`` as it is compared: A-Z lower-cased; null is empty."""
+    return lower_ascii(F.coalesce(text, F.lit("")))
 
 
 def leading_bits(key: Column, bits: int) -> Column:

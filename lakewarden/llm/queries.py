@@ -1,7 +1,7 @@
 """The operators of this package over whole tables, with production parameters.
 
 Every function takes the session and the folder that holds the tables
-``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet.
+``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet.
 """
 
 from __future__ import annotations
@@ -11,15 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewarden.llm.credentials import BASE_KINDS, find_credentials, span_list
 from lakewarden.llm.decontamination import find_items
-from lakewarden.llm.exact_dedup import duplicate_groups
+from lakewarden.llm.exact_dedup import duplicate_groups, lower_ascii
 from lakewarden.llm.importance import resample
 from lakewarden.llm.language_id import predict, train
+from lakewarden.llm.manifest import folded_root, leaf_hash, merkle_paths, proof_hash
 from lakewarden.llm.ngram_join import similar_documents
 from lakewarden.llm.packing import pack_documents
 from lakewarden.llm.sharding import shard_documents
 from lakewarden.llm.toxicity import learn_grammar, toxicity
 from lakewarden.llm.url_rules import Rule, judge_urls
+from lakewarden.llm.whitening import whiten
 from lakewarden.sources.tables import load_table
 
 #: Labelled rows that a model is fitted on, at most, per label.
@@ -108,3 +111,33 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word n-grams."""
     return similar_documents(load_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 strongest uncorrelated components of every embedding, each of variance 1."""
+    return whiten(load_table(spark, tables_dir, "embeddings"))
+
+
+def leaked_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds secrets, with a digest of those that are plain by themselves."""
+    found = find_credentials(load_table(spark, tables_dir, "documents"))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    plain = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *(of_kind(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(span_list(plain), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle tree of all documents, and an audit of it: every fifth document or so
+    is checked against the root with its text in lower case, which must not pass."""
+    docs = load_table(spark, tables_dir, "documents")
+    fields = ("doc_id", "source", "lang", "n_chars")
+    whole = leaf_hash(*map(F.col, fields), F.col("text"))
+    altered = F.when(fold("doc_id", 5) == 0, leaf_hash(*map(F.col, fields), lower_ascii(F.col("text"))))
+    found = merkle_paths(docs, "doc_id", "source", whole, {"doc_id": F.col("doc_id"), "altered": altered})
+    folded = found.withColumns({"proof_sha256": proof_hash(F.col("path")), "folded_root": folded_root(F.coalesce("altered", "leaf"), F.col("path"))})
+    return folded.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
