@@ -1,24 +1,24 @@
-"""Exact deduplication, with the groups stored in extendible-hash order.
+"""Exact deduplication through an extendible-hash index in shared files.
 
-Equal texts are merged by grouping on a 64-bit key and the text itself, so a text
-with countless copies fills no task, and texts whose keys collide stay apart. The
-groups are stored by bucket: a directory maps the leading bits of a key to a
-bucket; it doubles, and so splits, while a bucket holds more keys than it may.
-Rows find their group by key and SHA-256, not through the directory.
+A directory maps the leading bits of a 64-bit key to a bucket. It doubles until no
+bucket holds more keys than it may, and cells that need no split share a bucket. Rows
+find their bucket through the directory. Within it, texts with one key are chained
+and told apart by their bytes, so colliding keys never merge different texts. Only
+texts whose key occurs more than once are compared; all others need just their key.
 """
 
 from __future__ import annotations
 
-import json
+import math
 import string
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.sources.tables import materialize
 
-BUCKET_KEYS = 100_000
-MOST_BITS = 14
+BUCKET_KEYS = 20_000
 
 
 def lower_ascii(text: Column) -> Column:
@@ -32,39 +32,67 @@ def normalised(text: Column) -> Column:
 
 
 def leading_bits(key: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(key, 64 - bits).cast("int")
+    return F.shiftrightunsigned(key, 64 - bits) if bits else F.lit(0).cast("long")
 
 
-def directory(cells: dict[int, int], capacity: int = BUCKET_KEYS, most_bits: int = MOST_BITS) -> list[int]:
-    """First cell of the bucket that owns each cell.
+@dataclass
+class Directory:
+    """``cells`` (cell, bucket): the bucket of every value of a key's first ``bits`` bits."""
 
-    ``cells`` counts the keys per value of their first ``most_bits`` bits. All
-    cells start in one bucket; a bucket over ``capacity`` is split in half until
-    it fits or is a single cell.
-    """
-    owner = [0] * (1 << most_bits)
-    overfull = [(0, 1 << most_bits)]
-    while overfull:
-        first, width = overfull.pop()
-        for cell in range(first, first + width):
-            owner[cell] = first
-        if width > 1 and sum(cells.get(cell, 0) for cell in range(first, first + width)) > capacity:
-            overfull += [(first, width // 2), (first + width // 2, width // 2)]
+    bits: int
+    cells: DataFrame
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``bucket`` of their ``key``."""
+        return rows.withColumn("cell", leading_bits(F.col("key"), self.bits)).join(self.cells, "cell").drop("cell")
+
+
+def share_buckets(counts: dict[int, int], bits: int, capacity: int) -> list[int]:
+    """Bucket of each of the 2**bits cells: neighbours share one, named by its first
+    cell, as long as their keys fit in it together."""
+    owner = [0] * (1 << bits)
+    open_ranges = [(0, 1 << bits)]
+    while open_ranges:
+        first, width = open_ranges.pop()
+        if width == 1 or sum(counts.get(cell, 0) for cell in range(first, first + width)) <= capacity:
+            owner[first : first + width] = [first] * width
+        else:
+            open_ranges += [(first, width // 2), (first + width // 2, width // 2)]
     return owner
 
 
-def build_index(docs: DataFrame, id_col: str = "doc_id", text: str = "text", capacity: int = BUCKET_KEYS) -> DataFrame:
-    """The stored index: (bucket, key, text_sha256, keep_id, group_size), one
-    row per distinct text, in files that each hold a range of buckets."""
-    rows = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text)).alias("text"))
-    texts = rows.groupBy(F.xxhash64("text").alias("key"), "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    entries = materialize(texts.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "entries")
+def build_directory(keys: DataFrame, capacity: int = BUCKET_KEYS) -> Directory:
+    """The directory for the distinct values of ``key``. One count per cell reaches the
+    driver, a few for each full bucket."""
+    bits = max(0, math.ceil(math.log2(max(keys.count(), 1) / capacity)))
+    while True:
+        counts = {r["cell"]: r["count"] for r in keys.groupBy(leading_bits(F.col("key"), bits).alias("cell")).count().collect()}
+        if max(counts.values(), default=0) <= capacity:
+            break
+        bits += 1
+    cells = list(enumerate(share_buckets(counts, bits, capacity)))
+    return Directory(bits, keys.sparkSession.createDataFrame(cells, "cell long, bucket long"))
 
-    counts = entries.groupBy(leading_bits(F.col("key"), MOST_BITS).alias("cell")).count()
-    owner = directory({row["cell"]: row["count"] for row in counts.collect()}, capacity)  # at most 2**MOST_BITS rows
-    owners = F.from_json(F.lit(json.dumps(owner)), "array<int>")
-    owned = entries.withColumn("bucket", F.element_at(owners, leading_bits(F.col("key"), MOST_BITS) + 1))
-    return materialize(owned.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key", "text_sha256"), "index")
+
+def build_index(docs: DataFrame, keyed: DataFrame, id_col: str, text: str, capacity: int) -> tuple[DataFrame, Directory]:
+    """The stored index (bucket, key, text_sha256, keep_id, group_size), one row per
+    distinct text, in files that each hold a range of buckets; and its directory.
+
+    ``keyed`` has the (doc_id, key, text_sha256) of ``docs``.
+    """
+    merged = keyed.groupBy("key").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), F.min("text_sha256").alias("text_sha256"))
+    keys = materialize(merged, "keys")
+    directory = build_directory(keys, capacity)
+    shared = materialize(keys.where("group_size > 1").select("key"), "shared_keys")
+    texts = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text)).alias("text")).withColumn("key", F.xxhash64("text"))
+    chained = (
+        texts.join(shared, "key", "left_semi")
+        .groupBy("key", "text")
+        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .select("key", "keep_id", "group_size", F.sha2("text", 256).alias("text_sha256"))
+    )
+    entries = directory.place(keys.where("group_size = 1").unionByName(chained))
+    return materialize(entries.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "index"), directory
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", capacity: int = BUCKET_KEYS) -> DataFrame:
@@ -74,9 +102,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     empty. The largest doc_id of a group stays. Rows that repeat that id are the
     same document and are all marked kept, and so is a group that has no ids.
     """
-    index = build_index(docs, id_col, text, capacity)
-    rows = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text)).alias("text"))
-    keyed = rows.select("doc_id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256"))
-    return keyed.join(index, ["key", "text_sha256"]).select(
+    body = normalised(F.col(text))
+    keyed = materialize(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(body).alias("key"), F.sha2(body, 256).alias("text_sha256")), "keyed")
+    index, directory = build_index(docs, keyed, id_col, text, capacity)
+    return directory.place(keyed).join(index, ["bucket", "key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

@@ -2,9 +2,9 @@
 
 MinHash bands find candidates, and full n-gram sets decide. Documents with the
 same set of n-grams form one class, so exact copies never multiply pairs. Bands
-shuffle class ids only; n-gram sets are read again just for the classes that
-share a band with another. A large band bucket is compared in square blocks, and
-each block returns counts and a spanning forest instead of pairs.
+shuffle class ids only; one text is read again for each class that shares a band with
+another. A large band bucket is compared in square blocks, and each block returns
+counts and a spanning forest instead of pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from lakewarden.sources.tables import materialize
 
 BLOCK = 512
 _ROWS_PER_TASK_GROUP = 2000
+_NGRAMS_PER_TASK_GROUP = 4_000_000
 _COLUMNS_AT_ONCE = 8192
 
 
@@ -63,21 +64,26 @@ def _band_hashes(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, id_col: str, text: str, n: int, bands: int, rows: int) -> DataFrame:
-    """(doc_id, set_id, bands) per row; text without words has a null set_id."""
+    """(doc_id, text_hash, set_id, ngrams, bands) per row; text without words has a null set_id."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = [], []
-            for tokens in text_tokens(batch.column(1).to_pylist()):
+            ids, sizes, found = [], [], []
+            for tokens in text_tokens(batch.column(2).to_pylist()):
                 shingles = _shingles(tokens, n)
                 ids.append(_set_id(shingles) if len(shingles) else None)
+                sizes.append(len(shingles))
                 found.append(_band_hashes(shingles, bands, rows) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "set_id", "bands"]
+                [batch.column(0), batch.column(1), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "set_id", "ngrams", "bands"],
             )
 
-    rows_in = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows_in.mapInArrow(sign, "doc_id long, set_id long, bands array<long>")
+    return _hashed(docs, id_col, text).mapInArrow(sign, "doc_id long, text_hash long, set_id long, ngrams long, bands array<long>")
+
+
+def _hashed(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -125,7 +131,7 @@ def _compare(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
     block = block.drop_duplicates(["set_id", "side"])
     ids = block["set_id"].to_numpy()
     copies = block["copies"].to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in block["shingles"]]
+    sets = block["shingles"].tolist()
     lower = [np.asarray([b for b in x if b < block["bucket"].iat[0]], np.int64) for x in block["buckets"]]
     side = block["side"].to_numpy()
     a = np.flatnonzero(side == 0)
@@ -178,40 +184,30 @@ def similar_documents(
     signed = materialize(signatures(docs, id_col, text, n, bands, rows), "signatures")
     filled = signed.where(F.col("set_id").isNotNull())
     classes = materialize(
-        filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("bands").alias("bands")), "classes"
+        filled.groupBy("set_id").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("bands").alias("bands"), F.min("ngrams").alias("ngrams"),
+            F.min(F.struct("doc_id", "text_hash")).alias("source"),
+        ),
+        "classes",
     )
 
-    banded = classes.select("set_id", F.posexplode("bands").alias("band", "hash"))
-    held = (
-        banded.groupBy("band", "hash")
-        .agg(F.count("*").alias("members"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("content"))
-        .where("members > 1")
-    )
+    banded = classes.select("set_id", F.posexplode("bands").alias("band", "hash")).select("set_id", F.xxhash64("band", "hash").alias("bucket"))
+    held = banded.groupBy("bucket").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("content")).where("members > 1")
     # Close texts share most of their bands: of the buckets with equal members one is enough.
-    buckets = held.groupBy("members", "content").agg(F.min(F.struct("band", "hash")).alias("at")).select(
-        F.col("at.band").alias("band"), F.col("at.hash").alias("hash"), "members", F.xxhash64("at.band", "at.hash").alias("bucket")
-    )
+    buckets = materialize(held.groupBy("members", "content").agg(F.min("bucket").alias("bucket")).select("bucket", "members"), "buckets")
     members = materialize(
-        banded.join(buckets, ["band", "hash"])
+        banded.join(buckets, "bucket")
         .groupBy("set_id")
         .agg(F.collect_list(F.struct("bucket", "members")).alias("found"))
-        .join(classes.select("set_id", "first_id", "copies"), "set_id"),
+        .join(classes.select("set_id", "copies", "ngrams", "source"), "set_id"),
         "members",
     )
 
-    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [_shingles(tokens, n) for tokens in text_tokens(batch.column("text").to_pylist())]
-            own = pa.array([_set_id(x) == want for x, want in zip(sets, batch.column("set_id").to_pylist())], pa.bool_())
-            columns = [batch.column(name) for name in ("set_id", "copies", "found")] + [pa.array([x.tobytes() for x in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["set_id", "copies", "found", "shingles"]).filter(own)
-
-    texts = docs.select(F.col(id_col).cast("long").alias("first_id"), F.col(text).alias("text"))
-    sets = (
-        texts.join(members, texts["first_id"].eqNullSafe(members["first_id"]))
-        .select("set_id", "copies", "found", "text")
-        .mapInArrow(read_sets, "set_id long, copies long, found array<struct<bucket:long,members:long>>, shingles binary")
-    )
+    # The ids are stored apart, so that Spark sees how few they are before it shuffles texts.
+    sources = materialize(members.select("set_id", "source.doc_id", "source.text_hash"), "sources")
+    texts = _hashed(docs, id_col, text)
+    same_row = texts["doc_id"].eqNullSafe(sources["doc_id"]) & (texts["text_hash"] == sources["text_hash"])
+    sets = texts.join(sources, same_row).groupBy("set_id").agg(F.first("text").alias("text")).join(members, "set_id")
     parts = F.ceil(F.col("at.members") / BLOCK).cast("int")
     placed = (
         sets.withColumn("buckets", F.col("found.bucket"))
@@ -219,16 +215,18 @@ def similar_documents(
         .withColumn("part", F.pmod(F.xxhash64("set_id", F.lit("part")), parts).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select(
-            "set_id", "copies", "buckets", "shingles", F.col("at.bucket").alias("bucket"),
+            "set_id", "copies", "buckets", "text", F.col("at.bucket").alias("bucket"),
             F.least("part", "with").alias("row"), F.greatest("part", "with").alias("col"),
             (F.col("part") > F.col("with")).cast("int").alias("side"),
         )
     )
     # A class is copied into every block of its part of a bucket, so the copies set the number of groups.
-    copied = members.select(F.explode("found.members").alias("members")).agg(F.sum(F.ceil(F.col("members") / BLOCK)))
-    groups = int(copied.first()[0] or 0) // _ROWS_PER_TASK_GROUP + 1
+    blocks = F.ceil(F.col("members") / BLOCK)
+    copied = members.select("ngrams", F.explode("found.members").alias("members")).agg(F.sum(blocks), F.sum(blocks * F.col("ngrams"))).first()
+    groups = int(max((copied[0] or 0) // _ROWS_PER_TASK_GROUP, (copied[1] or 0) // _NGRAMS_PER_TASK_GROUP)) + 1
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows["shingles"] = [_shingles(tokens, n) for tokens in text_tokens(rows.pop("text").tolist())]
         found = [_compare(block, threshold) for _, block in rows.groupby(["bucket", "row", "col"], sort=False)]
         return pd.concat(found, ignore_index=True)
 

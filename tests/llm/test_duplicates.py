@@ -6,11 +6,13 @@ import random
 import uuid
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakewarden.llm import ngram_join
 from lakewarden.llm.components import connected_components
-from lakewarden.llm.exact_dedup import directory, duplicate_groups
+from lakewarden.llm.exact_dedup import build_directory, duplicate_groups, share_buckets
 from lakewarden.llm.ngram_join import band_plan, similar_documents
 
 SCHEMA = "doc_id long, text string, class_id string, found string, bands int"
@@ -85,6 +87,19 @@ def test_a_large_group_is_compared_in_small_shares(spark, monkeypatch, tmp_path)
     assert sum(shares.values()) >= 80 * 20 and max(shares.values()) <= 150
 
 
+@pytest.mark.parametrize("similarity, least", [(0.8, 0.99), (0.85, 0.999), (0.95, 1.0)])
+def test_banding_recall_by_similarity(similarity, least):
+    """Share of made-up pairs of n-gram sets with at least one band in common."""
+    rng, found, pairs = np.random.default_rng(7), 0, 400
+    bands, rows = band_plan(0.8, 0.9995)
+    for _ in range(pairs):
+        values = rng.integers(0, 1 << 63, 400, dtype=np.uint64)
+        own = round(400 * (1 - similarity) / 2)
+        a, b = values[own:], np.concatenate((values[:own], values[2 * own :]))
+        found += (ngram_join._band_hashes(a, bands, rows) == ngram_join._band_hashes(b, bands, rows)).any()
+    assert found >= least * pairs
+
+
 def test_similar_documents_with_repeated_rows_null_ids_and_no_rows(spark):
     text = "a b c d e f g"
     frame = spark.createDataFrame([(7, text), (7, text), (None, text), (None, None)], "doc_id long, text string")
@@ -123,10 +138,25 @@ def test_exact_duplicates_equal_brute_force(spark):
 
 
 @pytest.mark.parametrize("capacity", [1, 10, 1000])
-def test_directory_splits_only_overfull_buckets(capacity):
+def test_buckets_split_only_when_overfull(capacity):
     cells = {0: 5, 1: 4, 9: 7, 15: 1}
-    owner = directory(cells, capacity, most_bits=4)
+    owner = share_buckets(cells, 4, capacity)
     for first in set(owner):
         width = owner.count(first)
         held = sum(cells.get(cell, 0) for cell in range(first, first + width))
         assert first % width == 0 and (held <= capacity or width == 1)
+
+
+def test_the_directory_doubles_until_every_bucket_fits(spark):
+    # Keys that agree in their first 20 bits, and one far from them.
+    keys = [(k << 40,) for k in range(8)] + [(-1,)]
+    frame = spark.createDataFrame(keys, "key long")
+    directory = build_directory(frame, 3)
+    held = Counter(r["bucket"] for r in directory.place(frame).collect())
+    assert directory.bits >= 22 and sum(held.values()) == len(keys) and max(held.values()) <= 3
+
+
+def test_texts_with_one_key_are_told_apart_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr("lakewarden.llm.exact_dedup.F.xxhash64", lambda *columns: F.lit(7).cast("long"))
+    found = duplicate_groups(spark.createDataFrame([(1, "a"), (2, "A"), (3, "b")], "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["keep_id"], r["group_size"]) for r in found.collect()) == [(1, 2, 2), (2, 2, 2), (3, 3, 1)]
