@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five filtering stages.
 
 Each stage takes the documents that the stage before it kept, and its result is
-written as Parquet before the next one reads it, so a lost run resumes there.
+written as Parquet before the next one reads it, so a lost executor costs no earlier
+stage. It is deleted once the next stage is written.
 """
 
 from __future__ import annotations
@@ -17,18 +18,8 @@ from lakewarden.llm.importance import resample
 from lakewarden.llm.ngram_join import similar_documents
 from lakewarden.llm.packing import pack_documents
 from lakewarden.llm.queries import labelled_ids, rank_file
-from lakewarden.sources.tables import load_table, materialize
-
-
-def number_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_id`` in the order of doc_id, rows without one first.
-
-    A doc_id may be missing, repeated or shared by different texts, so the stages
-    tell rows apart by this number. It is stored, as it depends on how rows are dealt.
-    """
-    placed = docs.withColumn("_place", F.monotonically_increasing_id())
-    ordered = placed.repartitionByRange("doc_id", "_place").sortWithinPartitions("doc_id", "_place").drop("_place")
-    return materialize(ordered.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+from lakewarden.sources.store import remove
+from lakewarden.sources.tables import fresh_dir, load_table, materialize
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -42,19 +33,26 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Number the rows and reject documents that do not read like those labelled as good."""
-    docs = number_rows(docs)
+    """Reject documents that do not read like those labelled as good, and number the others.
+
+    A doc_id may be missing, repeated or shared by different texts, so the later
+    stages tell rows apart by ``row_id``. It is stored with this stage's result, as it
+    depends on how rows are dealt; a column of that name is replaced.
+    """
     good = labelled_ids(load_table(spark, sf_dir, "labels"), "quality", 1)
-    return resample(docs, good).select(docs.columns)
+    drawn = resample(docs.select("doc_id", "text", F.struct("*").alias("row")), good)
+    return drawn.select("row.*").withColumn("row_id", F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the last, of each group of equal texts."""
-    return without(docs, duplicate_groups(docs, "row_id").where("not kept"))
+    """Keep one row, that with the largest doc_id, of each group of equal texts."""
+    ranked = docs.select(F.struct("doc_id", "row_id").alias("rank"), "text")
+    copies = duplicate_groups(ranked, "rank").where("not kept")
+    return without(docs, copies.select(F.col("doc_id.row_id").alias("doc_id")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the first, of each group of near copies."""
+    """Keep one row of each group of near copies."""
     return without(docs, similar_documents(docs, "row_id").where("doc_id != class_id"))
 
 
@@ -84,7 +82,10 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``; the result is the packed sequences."""
-    docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), "documents")
+    docs, folder = load_table(spark, sf_dir, "documents"), fresh_dir(spark, "pipeline")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove(spark, f"{folder}/{number - 1}")
     return docs
