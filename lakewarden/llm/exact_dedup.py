@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.llm.prefilter import likely_rows
 from lakewarden.sources.tables import materialize
 
 BUCKET_KEYS = 20_000
@@ -86,7 +87,8 @@ def build_index(docs: DataFrame, keyed: DataFrame, id_col: str, text: str, capac
     shared = materialize(keys.where("group_size > 1").select("key"), "shared_keys")
     texts = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text)).alias("text")).withColumn("key", F.xxhash64("text"))
     chained = (
-        texts.join(shared, "key", "left_semi")
+        likely_rows(texts, F.col("key"), shared, F.col("key"))
+        .join(shared, "key", "left_semi")
         .groupBy("key", "text")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .select("key", "keep_id", "group_size", F.sha2("text", 256).alias("text_sha256"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.llm.components import connected_components
+from lakewarden.llm.prefilter import likely_rows
 from lakewarden.llm.word_hashing import ngrams, text_tokens
 from lakewarden.sources.tables import materialize
 
@@ -203,9 +204,9 @@ def similar_documents(
         "members",
     )
 
-    # The ids are stored apart, so that Spark sees how few they are before it shuffles texts.
     sources = materialize(members.select("set_id", "source.doc_id", "source.text_hash"), "sources")
-    texts = _hashed(docs, id_col, text)
+    row_hash = F.xxhash64("doc_id", "text_hash")
+    texts = likely_rows(_hashed(docs, id_col, text), row_hash, sources, row_hash)
     same_row = texts["doc_id"].eqNullSafe(sources["doc_id"]) & (texts["text_hash"] == sources["text_hash"])
     sets = texts.join(sources, same_row).groupBy("set_id").agg(F.first("text").alias("text")).join(members, "set_id")
     parts = F.ceil(F.col("at.members") / BLOCK).cast("int")

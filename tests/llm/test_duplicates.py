@@ -14,6 +14,7 @@ from lakewarden.llm import ngram_join
 from lakewarden.llm.components import connected_components
 from lakewarden.llm.exact_dedup import build_directory, duplicate_groups, share_buckets
 from lakewarden.llm.ngram_join import band_plan, similar_documents
+from lakewarden.llm.prefilter import likely_rows
 
 SCHEMA = "doc_id long, text string, class_id string, found string, bands int"
 
@@ -137,6 +138,12 @@ def test_exact_duplicates_equal_brute_force(spark):
     assert duplicate_groups(frame.limit(0)).count() == 0
 
 
+def test_prefilter_keeps_every_wanted_row_and_few_others(spark):
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 100)
+    found = {r["id"] for r in likely_rows(rows, F.xxhash64("id"), wanted, F.xxhash64("id")).collect()}
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 220
+
+
 @pytest.mark.parametrize("capacity", [1, 10, 1000])
 def test_buckets_split_only_when_overfull(capacity):
     cells = {0: 5, 1: 4, 9: 7, 15: 1}
