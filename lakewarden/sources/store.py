@@ -43,6 +43,50 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of one small file, or None without it."""
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly in ``folder``, none if it is missing."""
+    fs, hpath, _ = _fs(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Path below ``folder`` and bytes of every file in it, at any depth."""
+    fs, hpath, _ = _fs(spark, folder)
+    found, root = {}, fs.getFileStatus(hpath).getPath().toUri().getPath()
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found[status.getPath().toUri().getPath()[len(root) + 1 :]] = status.getLen()
+    return found
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, making the folders above ``target``."""
+    fs, hpath, jvm = _fs(spark, target)
+    fs.mkdirs(hpath.getParent())
+    if fs.exists(hpath) or not fs.rename(jvm.org.apache.hadoop.fs.Path(source), hpath):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file."""
+    fs, hpath, jvm = _fs(spark, target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, jvm.org.apache.hadoop.fs.Path(source), fs, hpath, False, conf)
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers under ``table_dir`` that finished writing, ascending."""
     fs, hpath, jvm = _fs(spark, table_dir)
