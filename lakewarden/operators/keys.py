@@ -2,7 +2,7 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here the rows are range-partitioned and sorted on the order columns, the
-result is checkpointed so the partition boundaries cannot change on a retry,
+result is stored so the partition boundaries cannot change on a retry,
 each partition's size is counted, and every row gets
 ``start + offset(partition) + position within partition``. Only one number per
 partition reaches the driver.
@@ -30,16 +30,15 @@ def dense_ids(
     ``start`` may be a literal or a one-value Column.
     """
     spark = df.sparkSession
-    from lakewarden.sources.tables import storage_root
+    from lakewarden.sources.tables import materialize
 
-    storage_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "ordered",
     )
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, acc = {}, 0

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NAME = r'^("(?:[^"\\]|\\.)*+"):'
+_TEXT = r'("(?:[^"\\]|\\.)*+")'
+_NAME = rf"^{_TEXT}:"
 
 
 def plain_number(text: Column) -> Column:
@@ -17,6 +18,12 @@ def plain_number(text: Column) -> Column:
     return F.when(number.rlike(r"^-?[0-9]+\.[0-9]+\z"), F.regexp_replace(number, r"\.?0+\z", "")).otherwise(number)
 
 
+def plain_value(json: Column) -> Column:
+    """The JSON of a value with its numbers written plainly, also inside lists and objects."""
+    shorter = F.regexp_replace(json, rf"{_TEXT}|(\.[0-9]*?)0+(?![0-9eE])", "$1$2")
+    return F.when(json.rlike(r"^[\[{]"), F.regexp_replace(shorter, rf"{_TEXT}|\.(?![0-9])", "$1")).otherwise(plain_number(json))
+
+
 def same_data(rows: DataFrame) -> DataFrame:
     """(object_path, same_as, row_count) for the files that share their data.
 
@@ -25,7 +32,7 @@ def same_data(rows: DataFrame) -> DataFrame:
     is one small record after the first aggregate. Columns of one name keep their order.
     """
     name = lambda member: F.regexp_extract(member, _NAME, 1)
-    keyed = F.transform("members", lambda m, at: F.struct(name(m).alias("name"), at.alias("at"), plain_number(F.regexp_replace(m, _NAME, "")).alias("value")))
+    keyed = F.transform("members", lambda m, at: F.struct(name(m).alias("name"), at.alias("at"), plain_value(F.regexp_replace(m, _NAME, "")).alias("value")))
     ordered = F.transform(F.array_sort(keyed), lambda m: F.struct(m["name"], m["value"]))
     total = lambda seed: F.sum(F.xxhash64(F.lit(seed), "row").cast("decimal(38,0)"))
     data = rows.select("object_path", ordered.alias("row")).groupBy("object_path").agg(

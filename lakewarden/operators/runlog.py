@@ -105,14 +105,19 @@ def run_duration(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def without_jobs(outcomes: DataFrame, known: DataFrame) -> DataFrame:
+    """``outcomes`` less those whose run and job are in ``known``; null equals null."""
+    jobs = known.select(F.col("pipeline_run_id").alias("_run"), F.col("notebook_name").alias("_job"))
+    same = F.col("pipeline_run_id").eqNullSafe(F.col("_run")) & F.col("notebook_name").eqNullSafe(F.col("_job"))
+    return outcomes.join(jobs, same, "left_anti")
+
+
 def new_log_rows(log: DataFrame, outcomes: DataFrame, as_of: str | Column) -> DataFrame:
     """Log rows for outcomes not yet logged (and with a status), numbered
     after the largest stored ``log_id`` in order of delivery, run and job."""
     from lakewarden.operators.keys import dense_ids
 
-    pending = outcomes.where(F.col("status").isNotNull()).join(
-        log.select("pipeline_run_id", "notebook_name"), ["pipeline_run_id", "notebook_name"], "left_anti"
-    )
+    pending = without_jobs(outcomes.where(F.col("status").isNotNull()), log)
     start_row = log.agg(F.max("log_id")).first()
     start = 0 if start_row is None or start_row[0] is None else int(start_row[0])
     numbered = dense_ids(

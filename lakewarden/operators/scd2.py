@@ -60,11 +60,20 @@ def snapshot_source(
     (NULL counting as a value) is set aside. Returns (source, set_aside) where
     source has one row per key and set_aside has the keys only.
     """
-    rows = snapshots.where(F.col(time_col) == _as_ts(as_of)).select(*keys, *tracked).distinct()
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    conflicting = counts.where(F.col("_n") > 1).select(*keys)
-    source = rows.join(conflicting, _same(rows, conflicting, keys), "left_anti")
-    return source, conflicting
+    return split_source(keyed_snapshots(snapshots.where(F.col(time_col) == _as_ts(as_of)), keys, tracked, time_col), keys, tracked)
+
+
+def keyed_snapshots(snapshots: DataFrame, keys: list[str] = KEYS, tracked: list[str] = TRACKED, time_col: str = "snapshot_at") -> DataFrame:
+    """One row per snapshot and key with the smallest and largest tracked values, ``low``
+    and ``high``. They differ where the key has more than one value."""
+    values = F.struct(*tracked)
+    return snapshots.groupBy(time_col, *keys).agg(F.min(values).alias("low"), F.max(values).alias("high"))
+
+
+def split_source(keyed: DataFrame, keys: list[str] = KEYS, tracked: list[str] = TRACKED) -> tuple[DataFrame, DataFrame]:
+    """(source, set_aside) of :func:`snapshot_source`, from the rows of one snapshot in ``keyed``."""
+    single = F.col("low").eqNullSafe(F.col("high"))
+    return keyed.where(single).select(*keys, *(F.col("low")[name].alias(name) for name in tracked)), keyed.where(~single).select(*keys)
 
 
 def current_rows(history: DataFrame) -> DataFrame:

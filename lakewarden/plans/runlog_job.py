@@ -33,9 +33,9 @@ def open_log(spark: SparkSession, log_dir: str, seed: DataFrame | None = None) -
     """The stored log (seed plus every run's rows), created from ``seed`` (or
     empty) if missing."""
     seed_dir = f"{log_dir}/seed"
-    if not store.exists(spark, seed_dir):
+    if not store.exists(spark, f"{seed_dir}/_SUCCESS"):
         first = seed.select(*runlog.LOG_COLUMNS) if seed is not None else spark.createDataFrame([], EMPTY_LOG)
-        first.write.mode("ignore").parquet(seed_dir)
+        first.write.mode("overwrite").parquet(seed_dir)  # replaces what a stopped attempt left
     log = spark.read.parquet(seed_dir).select(*runlog.LOG_COLUMNS)
     added = _committed(spark, f"{log_dir}/runs")
     return log if added is None else log.unionByName(added.select(*runlog.LOG_COLUMNS))
@@ -58,6 +58,6 @@ def log_outcomes(payloads: DataFrame, log_dir: str, work_dir: str, as_of: str, s
     )
     sent = _committed(spark, f"{log_dir}/alerts")
     if sent is not None:
-        alerts = alerts.join(sent, ["pipeline_run_id", "notebook_name"], "left_anti")
+        alerts = runlog.without_jobs(alerts, sent)
     store.write_version(alerts, f"{log_dir}/alerts")
     return added

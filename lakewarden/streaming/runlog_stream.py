@@ -31,8 +31,8 @@ class RunLogStream:
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        if seed is not None and not store.exists(spark, f"{self.root}/seed"):
-            seed.select(*runlog.LOG_COLUMNS).write.mode("ignore").parquet(f"{self.root}/seed")
+        if seed is not None and not store.exists(spark, f"{self.root}/seed/_SUCCESS"):
+            seed.select(*runlog.LOG_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/seed")
 
     def _read(self, name: str, before_batch: int | None = None) -> DataFrame | None:
         path = f"{self.root}/{name}"
@@ -82,7 +82,7 @@ class RunLogStream:
         seen = self._read("seen", batch_id)
         if seen is not None:
             log_keys = log_keys.unionByName(seen.select("pipeline_run_id", "notebook_name"))
-        fresh = outcomes.join(log_keys, ["pipeline_run_id", "notebook_name"], "left_anti")
+        fresh = runlog.without_jobs(outcomes, log_keys)
         fresh.select("pipeline_run_id", "notebook_name").write.mode("overwrite").parquet(f"{self.root}/seen/{part}")
         now = F.convert_timezone(None, F.lit("UTC"), F.current_timestamp())
         rows = runlog.new_log_rows(self.log(before_batch=batch_id), fresh, now)

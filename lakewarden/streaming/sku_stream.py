@@ -77,8 +77,8 @@ class SkuHistoryStream:
         return self.history()
 
     def history(self) -> DataFrame:
-        latest = store.latest_version(self.spark, self.history_dir)
-        return self.initial if latest is None else self.spark.read.parquet(store.version_path(self.history_dir, latest))
+        stored = hist.read_history(self.spark, self.history_dir)
+        return self.initial if stored is None else stored
 
     def finish(self) -> DataFrame:
         """End of stream: the last snapshot is complete too. Returns the history."""

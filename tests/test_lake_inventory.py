@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakewarden.operators.composite import composite_keys
+from lakewarden.operators.redelivery import plain_value
 from lakewarden.plans.inventory import lake_inventory, load_lake_files, redelivered_files
 
 
@@ -107,3 +108,11 @@ def test_composite_keys_equal_brute_force(spark, monkeypatch):
     assert sorted(r["key_columns"] for r in composite_keys(table, "t").collect()) == sorted([names[i] for i in s] for s in keys)
     assert composite_keys(table.unionByName(table), "t").count() == 0
     assert composite_keys(table.limit(0), "t").count() == 0
+
+
+def test_numbers_compare_by_value_inside_lists_and_objects(spark):
+    texts = ["1.50", "[1.50,2.00]", '{"l":1.0,"t":"1.50 \\"x\\" 2.0","n":[10,0.10]}', '"[1.50]"', "[1.50e3]", "100", "[100]"]
+    frame = spark.createDataFrame([(text,) for text in texts], "json string")
+    assert [r[0] for r in frame.select(plain_value(frame["json"])).collect()] == [
+        "1.5", "[1.5,2]", '{"l":1,"t":"1.50 \\"x\\" 2.0","n":[10,0.1]}', '"[1.50]"', "[1.50e3]", "100", "[100]"
+    ]
