@@ -12,6 +12,7 @@ from lakewarden.operators.redelivery import same_data
 from lakewarden.plans.scan import VIEW_NAME
 from lakewarden.sources import store
 from lakewarden.sources.filesystem import list_lake
+from lakewarden.sources.footers import parquet_profile
 from lakewarden.sources.records import Records, as_record, load_records
 from lakewarden.sources.tables import materialize, storage_root
 
@@ -76,3 +77,11 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
     """
     _, found = _read_lake(spark, root)
     return same_data(found.rows.withColumnRenamed("file_path", "object_path"))
+
+
+def profile_parquet_files(spark: SparkSession, root: str) -> DataFrame:
+    """(object_path, row_count, null_columns, from_footer, error) for every .parquet file
+    below ``root``, from the footers wherever they tell enough."""
+    base = root.rstrip("/")
+    files = materialize(list_lake(spark, base).where(~F.col("is_directory") & (file_extension(F.col("file_name")) == ".parquet")), "files")
+    return parquet_profile(files).withColumnRenamed("file_path", "object_path").withColumn("object_path", F.substring("object_path", len(base) + 2, 1 << 30))
