@@ -9,6 +9,7 @@ texts whose key occurs more than once are compared; all others need just their k
 
 from __future__ import annotations
 
+import json
 import math
 import string
 from dataclasses import dataclass
@@ -71,8 +72,9 @@ def build_directory(keys: DataFrame, capacity: int = BUCKET_KEYS) -> Directory:
         if max(counts.values(), default=0) <= capacity:
             break
         bits += 1
-    cells = list(enumerate(share_buckets(counts, bits, capacity)))
-    return Directory(bits, keys.sparkSession.createDataFrame(cells, "cell long, bucket long"))
+    owners = F.from_json(F.lit(json.dumps(share_buckets(counts, bits, capacity))), "array<long>")
+    cells = keys.sparkSession.range(1 << bits).select(F.col("id").alias("cell"), F.element_at(owners, (F.col("id") + 1).cast("int")).alias("bucket"))
+    return Directory(bits, cells)
 
 
 def build_index(docs: DataFrame, keyed: DataFrame, id_col: str, text: str, capacity: int) -> tuple[DataFrame, Directory]:
