@@ -12,7 +12,9 @@ from __future__ import annotations
 import json
 import math
 import string
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,18 +51,20 @@ class Directory:
         return rows.withColumn("cell", leading_bits(F.col("key"), self.bits)).join(self.cells, "cell").drop("cell")
 
 
-def share_buckets(counts: dict[int, int], bits: int, capacity: int) -> list[int]:
-    """Bucket of each of the 2**bits cells: neighbours share one, named by its first
-    cell, as long as their keys fit in it together."""
-    owner = [0] * (1 << bits)
-    open_ranges = [(0, 1 << bits)]
+def share_buckets(counts: dict[int, int], bits: int, capacity: int) -> list[tuple[int, int]]:
+    """(first cell, cells) of each bucket over 2**bits cells: neighbours share one as
+    long as their keys fit in it together."""
+    filled = sorted(counts)
+    totals = [0, *accumulate(counts[cell] for cell in filled)]
+    keys_before = lambda cell: totals[bisect_left(filled, cell)]
+    buckets, open_ranges = [], [(0, 1 << bits)]
     while open_ranges:
         first, width = open_ranges.pop()
-        if width == 1 or sum(counts.get(cell, 0) for cell in range(first, first + width)) <= capacity:
-            owner[first : first + width] = [first] * width
+        if width == 1 or keys_before(first + width) - keys_before(first) <= capacity:
+            buckets.append((first, width))
         else:
             open_ranges += [(first, width // 2), (first + width // 2, width // 2)]
-    return owner
+    return buckets
 
 
 def build_directory(keys: DataFrame, capacity: int = BUCKET_KEYS) -> Directory:
@@ -72,9 +76,9 @@ def build_directory(keys: DataFrame, capacity: int = BUCKET_KEYS) -> Directory:
         if max(counts.values(), default=0) <= capacity:
             break
         bits += 1
-    owners = F.from_json(F.lit(json.dumps(share_buckets(counts, bits, capacity))), "array<long>")
-    cells = keys.sparkSession.range(1 << bits).select(F.col("id").alias("cell"), F.element_at(owners, (F.col("id") + 1).cast("int")).alias("bucket"))
-    return Directory(bits, cells)
+    buckets = F.from_json(F.lit(json.dumps(share_buckets(counts, bits, capacity))), "array<array<long>>")
+    shared = keys.sparkSession.range(1).select(F.explode(buckets).alias("b")).select(F.col("b")[0].alias("bucket"), F.col("b")[1].alias("width"))
+    return Directory(bits, shared.select(F.explode(F.sequence("bucket", F.col("bucket") + F.col("width") - 1)).alias("cell"), "bucket"))
 
 
 def build_index(docs: DataFrame, keyed: DataFrame, id_col: str, text: str, capacity: int) -> tuple[DataFrame, Directory]:

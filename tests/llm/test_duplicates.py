@@ -147,9 +147,9 @@ def test_prefilter_keeps_every_wanted_row_and_few_others(spark):
 @pytest.mark.parametrize("capacity", [1, 10, 1000])
 def test_buckets_split_only_when_overfull(capacity):
     cells = {0: 5, 1: 4, 9: 7, 15: 1}
-    owner = share_buckets(cells, 4, capacity)
-    for first in set(owner):
-        width = owner.count(first)
+    buckets = share_buckets(cells, 4, capacity)
+    assert sorted(cell for first, width in buckets for cell in range(first, first + width)) == list(range(16))
+    for first, width in buckets:
         held = sum(cells.get(cell, 0) for cell in range(first, first + width))
         assert first % width == 0 and (held <= capacity or width == 1)
 
