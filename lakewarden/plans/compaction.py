@@ -37,10 +37,15 @@ def _mark(files: list[tuple[str, str, int]], target_bytes: int) -> str:
 
 
 def _finish_moves(spark: SparkSession, root: str) -> None:
-    """Put complete new tables in place whose old folder an earlier run has moved away."""
+    """Put complete new tables in place where an earlier run stopped between its two moves.
+
+    A run that stopped before the first one left its table in force, so its new folder is
+    out of date and stays where it is.
+    """
     for new in store.list_names(spark, f"{root}/_replacing"):
-        source, place = f"{root}/_replacing/{new}", f"{root}/tables/{new.split('.', 1)[1]}"
-        if store.exists(spark, f"{source}/{MARKER}") and not store.exists(spark, place):
+        run, name = new.split(".", 1)
+        source, place = f"{root}/_replacing/{new}", f"{root}/tables/{name}"
+        if store.exists(spark, f"{source}/{MARKER}") and store.exists(spark, f"{root}/_replaced/{run}/{name}") and not store.exists(spark, place):
             store.move(spark, source, place)
 
 

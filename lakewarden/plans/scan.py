@@ -28,16 +28,13 @@ def run_scan(lake, as_of: str = cat.DEFAULT_AS_OF, n: int = 5, table: str = CATA
 
 
 def save_catalog(summary: DataFrame, table: str = "lake_file_metadata") -> DataFrame:
-    """Replace the stored table ``table`` with ``summary`` and read it back.
+    """Replace the SQL table ``table`` with ``summary`` and read it back.
 
-    The table is a folder under the storage root; every save writes a new
+    Its files lie under the storage root; every save writes a new
     version, so a rerun never leaves two copies of a row and a failed save
     leaves the previous contents readable.
     """
-    spark = summary.sparkSession
-    table_dir = f"{storage_root(spark)}/tables/{table}"
-    _, stored = store.write_version(summary, table_dir)
-    return stored
+    return store.save_table(summary, f"{storage_root(summary.sparkSession)}/tables/{table}", table)
 
 
 def with_modified(catalog: DataFrame, files: DataFrame) -> DataFrame:

@@ -85,6 +85,11 @@ def test_a_stop_before_or_between_the_moves_loses_nothing(spark, lake, monkeypat
 
     stop_at("/_replaced/")
     assert contents(lake / "tables/sales")[0] == rows
+    # What that run left is not a table: it must not come back when the owner takes the table away.
+    (lake / "tables/sales").rename(lake / "sales elsewhere")
+    assert compact_tables(spark, str(lake)).count() == 0 and not (lake / "tables/sales").exists()
+    (lake / "sales elsewhere").rename(lake / "tables/sales")
+
     stop_at("/tables/sales")
     assert not (lake / "tables/sales").exists()
     got = compact_tables(spark, str(lake)).collect()

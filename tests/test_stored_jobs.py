@@ -12,6 +12,7 @@ from lakewarden.operators import scd2
 from lakewarden.operators.profile import column_profile, key_candidates
 from lakewarden.plans.history import apply_load, read_history, replay
 from lakewarden.plans.runlog_job import log_outcomes, open_log
+from lakewarden.plans.scan import save_catalog
 from lakewarden.sources import store
 
 
@@ -98,3 +99,9 @@ def test_profile_of_a_column_with_a_backtick(spark):
 def test_a_time_followed_by_a_line_break_is_not_a_time(spark):
     frame = spark.createDataFrame([("2024-01-01T00:00:00\n",), ("2024-01-01T00:00:00Z",)], "text string")
     assert [r[0] for r in frame.select(parse_iso_utc(F.col("text"))).collect()] == [None, datetime(2024, 1, 1)]
+
+
+def test_a_saved_catalog_is_a_table_with_its_newest_rows(spark):
+    for names in (["a", "b"], ["c"]):
+        save_catalog(spark.createDataFrame([(name,) for name in names], "file_name string"), "saved_catalog_test")
+        assert sorted(r[0] for r in spark.table("saved_catalog_test").collect()) == names
