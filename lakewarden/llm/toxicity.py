@@ -1,17 +1,18 @@
 """Toxicity scoring with a weighted finite-state grammar over clauses.
 
-Five small transducers are composed. The insult lexicon and the threat words turn
-words into symbols with weights, target, negation and reported-speech words
-into symbols of their own. The clause automaton reads these symbols and scores
-the clause: an insult or threat aimed at someone counts more, a negated or
-reported one less. Insult stems are learned from labelled documents; the built-in
-words cover what those do not show.
+A lexicon turns the words of a clause into symbols, insults into weighted ones. Four
+small transducers, for negation, reported speech, targets and threats, each read
+what the one before it wrote. They are composed into a single table, which scores
+a clause in one pass: an insult aimed at someone counts more, a negated or
+reported one less, and a threat needs a target. Insult stems are learned from
+labelled documents; the built-in words cover what those do not show.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,49 +28,88 @@ NEGATIONS = "not never no isn't aren't don't nicht kein keine nie pas jamais nun
 REPORTS = "said says wrote called quoted sagte schrieb nannte disait écrit dijo escribió".split()
 
 DEFAULT_WEIGHT = 4.0
-#: Clause states and how they change an insult's weight.
-PLAIN, AIMED, NEGATED, REPORTED = range(4)
-STATE_FACTORS = {PLAIN: 1.0, AIMED: 1.25, NEGATED: 0.25, REPORTED: 0.5}
 #: Words after which a negation no longer holds.
 NEGATION_REACH = 2
+#: What the transducers read and write. An insult whose factor is settled becomes SETTLED,
+#: and a threat that has found its target MENACE.
+SYMBOLS = OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, SETTLED, MENACE = "other insult threat target negation report settled menace".split()
+
+#: (state, symbol read) -> (next state, symbol written, factor). Every transducer starts
+#: in state 0; where it has no entry it stays in its state and passes the symbol on.
+Transducer = dict[tuple[int, str], tuple[int, str, float]]
+
+
+def negation_rule(reach: int) -> Transducer:
+    """Weakens insults and voids threats in the ``reach`` words after a negation.
+    The state is the number of words for which the negation still holds."""
+    rule: Transducer = {(left, NEGATION): (reach, NEGATION, 1.0) for left in range(reach + 1)}
+    for left in range(1, reach + 1):
+        rule |= {(left, symbol): (left - 1, symbol, 1.0) for symbol in (OTHER, TARGET, REPORT)}
+        rule |= {(left, INSULT): (left - 1, SETTLED, 0.25), (left, THREAT): (left - 1, OTHER, 1.0)}
+    return rule
+
+
+#: After a reporting verb, insults are weaker and threats are somebody else's.
+REPORT_RULE: Transducer = {(0, REPORT): (1, REPORT, 1.0), (1, INSULT): (1, SETTLED, 0.5), (1, THREAT): (1, OTHER, 1.0)}
+#: After a target, insults are stronger.
+TARGET_RULE: Transducer = {(0, TARGET): (1, TARGET, 1.0), (1, INSULT): (1, SETTLED, 1.25)}
+#: A threat and a target, in either order, are a menace.
+THREAT_RULE: Transducer = {
+    (0, THREAT): (1, THREAT, 1.0),
+    (0, TARGET): (2, TARGET, 1.0),
+    (1, TARGET): (3, MENACE, 1.0),
+    (2, THREAT): (3, MENACE, 1.0),
+}
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """The transducer that gives what ``first`` writes to ``second``; factors multiply."""
+    numbers, reached, table = {(0, 0): 0}, [(0, 0)], {}
+    for left, right in reached:
+        for symbol in SYMBOLS:
+            a, passed, x = first.get((left, symbol), (left, symbol, 1.0))
+            b, written, y = second.get((right, passed), (right, passed, 1.0))
+            if (a, b) not in numbers:
+                numbers[a, b] = len(numbers)
+                reached.append((a, b))
+            table[numbers[left, right], symbol] = numbers[a, b], written, x * y
+    return table
+
+
+CLAUSE_RULE = reduce(compose, (negation_rule(NEGATION_REACH), REPORT_RULE, TARGET_RULE, THREAT_RULE))
+
+#: Beginnings of words that can become insult stems; whole words can at any length.
 _STEM_LENGTHS = range(3, 13)
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:,\n]")
-_CLAUSE_REACH = 200
 
 
 class Grammar:
-    """The composed transducers. ``insults`` maps stems to weights; a stem that ends in $ is a whole word."""
+    """The lexicon in front of the clause rule. ``insults`` maps stems to weights; a stem that ends in $ is a whole word."""
 
     def __init__(self, insults: dict[str, float], prior: float):
         self.prior = prior
         self.insults = insults
-        self.symbols = {w: s for s, words in ((AIMED, TARGETS), (NEGATED, NEGATIONS), (REPORTED, REPORTS)) for w in words}
+        self.longest = max(map(len, insults), default=0)
+        self.symbols = {w: s for s, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in words}
         stems = sorted({*insults, *(f"{word}$" for word in THREATS)}, key=len, reverse=True)
         self._hit = re.compile(r"(?<![^\W_])(?:%s)" % "|".join(re.escape(s[:-1]) + r"(?![^\W_])" if s[-1] == "$" else re.escape(s) for s in stems))
 
     def weight(self, word: str) -> float:
         """Weight of the heaviest insult stem that ``word`` matches, else 0."""
         marked = f"{word}$"
-        return max((self.insults.get(marked[:k], 0.0) for k in range(1, len(marked) + 1)), default=0.0)
+        return max((self.insults.get(marked[:k], 0.0) for k in range(1, min(len(marked), self.longest) + 1)), default=0.0)
 
     def clause_score(self, words: list[str]) -> float:
-        """Run the clause automaton over the words of one clause."""
-        state, since_negation, insult, threat, aimed = PLAIN, NEGATION_REACH + 1, 0.0, False, False
+        """The weight of the worst insult or threat in the words of one clause."""
+        state, worst = 0, 0.0
         for word in words:
-            since_negation += 1
-            symbol = self.symbols.get(word)
-            if symbol == NEGATED:
-                since_negation = 0
-            elif symbol == REPORTED:
-                state = REPORTED
-            elif symbol == AIMED:
-                aimed = True
-                state = AIMED if state == PLAIN else state
-            now = NEGATED if since_negation <= NEGATION_REACH else state
-            insult = max(insult, self.weight(word) * STATE_FACTORS[now])
-            threat |= word in THREATS and now not in (NEGATED, REPORTED)
-        return max(insult, DEFAULT_WEIGHT if threat and aimed else 0.0)
+            # A word can be an insult and have another role too.
+            worst = max(worst, self.weight(word) * CLAUSE_RULE[state, INSULT][2])
+            state, written, _ = CLAUSE_RULE[state, self.symbols.get(word, OTHER)]
+            if written == MENACE:
+                worst = max(worst, DEFAULT_WEIGHT)
+        return worst
 
     def score(self, text: str | None) -> float:
         """Probability that the text is toxic: prior log odds plus the scores of its clauses."""
@@ -77,18 +117,17 @@ class Grammar:
         for hit in self._hit.finditer(text):
             if hit.start() < done:
                 continue
-            before = text[max(done, hit.start() - _CLAUSE_REACH) : hit.start()]
-            first = hit.start() - len(_CLAUSE_END.split(before)[-1])
-            end = _CLAUSE_END.search(text, hit.end(), hit.end() + _CLAUSE_REACH)
-            done = end.start() if end else min(len(text), hit.end() + _CLAUSE_REACH)
+            first = hit.start() - len(_CLAUSE_END.split(text[done : hit.start()])[-1])
+            end = _CLAUSE_END.search(text, hit.end())
+            done = end.start() if end else len(text)
             total += self.clause_score(_WORD.findall(text, first, done))
         return float(1 / (1 + np.exp(-min(total, 30.0))))
 
 
 def stems_of(text: str | None) -> set[str]:
-    """Every beginning, of 3 to 12 characters, of the words of a text, with $ after the word's end."""
+    """The words of a text, with $ after their ends, and their beginnings of 3 to 12 characters."""
     words = {f"{word}$" for word in _WORD.findall((text or "").lower())}
-    return {word[:k] for word in words for k in _STEM_LENGTHS if k <= len(word)}
+    return {word for word in words if len(word) > 3} | {word[:k] for word in words for k in _STEM_LENGTHS if k <= len(word)}
 
 
 def choose_stems(counts: dict[str, tuple[int, int]], toxic: int, clean: int, least_share: float = 0.02, precision: float = 0.998) -> dict[str, float]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.llm.importance import resample
 from lakewarden.llm.language_id import predict, train
-from lakewarden.llm.toxicity import Grammar, learn_grammar, toxicity
+from lakewarden.llm.toxicity import DEFAULT_WEIGHT, NEGATIONS, REPORTS, TARGETS, THREATS, Grammar, learn_grammar, toxicity
 
 WORDS = {
     "en": "the house and water with some people that were going over there".split(),
@@ -54,6 +54,41 @@ def test_clauses_weigh_insults_by_their_context():
     assert grammar.score("Nice day. You idiot!") > 0.7 > grammar.score("No idiot here.")
 
 
+def plain_clause_score(words, insults):
+    """The rules for a clause, stated word by word."""
+    worst, threat = 0.0, False
+    for at, word in enumerate(words):
+        negated = any(w in NEGATIONS for w in words[max(at - 2, 0) : at])
+        reported = any(w in REPORTS for w in words[:at])
+        aimed = any(w in TARGETS for w in words[:at])
+        worst = max(worst, insults.get(word, 0.0) * (0.25 if negated else 0.5 if reported else 1.25 if aimed else 1.0))
+        threat |= word in THREATS and not negated and not reported
+    return max(worst, DEFAULT_WEIGHT if threat and any(w in TARGETS for w in words) else 0.0)
+
+
+def test_composed_rules_equal_the_plain_ones():
+    rng = random.Random(6)
+    insults = {"idiot": 4.0, "fool": 3.0, "hurt": 2.0}
+    grammar = Grammar({f"{word}$": weight for word, weight in insults.items()}, -2.0)
+    for _ in range(5000):
+        words = rng.choices(["idiot", "fool", "hurt", "kill", "you", "not", "said", "the", "house", "of"], k=rng.randrange(9))
+        assert grammar.clause_score(words) == plain_clause_score(words, insults)
+
+
+def test_a_clause_is_read_as_a_whole():
+    grammar = Grammar({"idiot": 4.0}, -2.0)
+    filler = "the house of water " * 120
+    assert grammar.score(f"I will kill {filler} you") > 0.7 > grammar.score(f"I will kill {filler}. you")
+    assert grammar.score(f"She said {filler} idiot") < grammar.score(f"She said. {filler} idiot")
+
+
+def test_long_words_are_learned(spark):
+    rows = [("ein donaudampfschurke geht", 1)] * 2 + [(f"donaudampfschurke {i}", 1) for i in range(9)] + [(f"donaudampfschiff {i}", 0) for i in range(60)]
+    grammar = learn_grammar(spark.createDataFrame(rows, "text string, toxic int"))
+    assert grammar.weight("donaudampfschurke") > 0 == grammar.weight("donaudampfschiff")
+    assert learn_grammar(spark.createDataFrame([], "text string, toxic int")).score("you idiot") > 0.7
+
+
 def test_insult_stems_are_learned_from_labels(spark):
     rng = random.Random(4)
     clean = [(sentence(rng, "de"), 0) for _ in range(80)]
