@@ -109,6 +109,23 @@ def test_shards_have_nearly_equal_bytes_and_gapless_slots(spark, monkeypatch):
     assert shard_documents(frame.limit(0)).count() == 0
 
 
+def test_equal_texts_share_a_shard_in_subdivided_ranges(spark, monkeypatch):
+    monkeypatch.setattr("lakewarden.llm.sharding.SUBDIVISION_ROWS", 20)
+    # Three thousand texts of four copies each, and one with a third of all rows.
+    texts = [f"text {i % 3000}" for i in range(12_000)] + ["copied"] * 6000
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = shard_documents(frame, shards=6).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(18_000))
+    shards, sizes, slots = {}, [0] * 6, [[] for _ in range(6)]
+    for r in rows:
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+        slots[r["shard"]].append(r["slot"])
+    assert all(len(found) == 1 for text, found in shards.items() if text != "copied")
+    assert max(sizes) - min(sizes) <= 0.02 * sum(sizes) / 6
+    assert all(sorted(found) == list(range(len(found))) for found in slots)
+
+
 def test_urls_follow_the_list_and_then_mined_rules(spark):
     urls = [f"http://a{k}.shop.net/es/{k}" for k in range(30)] + [f"http://b{k}.org/es/{k}" for k in range(3)]
     urls += ["HTTP://WWW.Shop.NET/fr/1?x", "https://news.com/", "news.com", None, "http://shop.network/es/", "http://c.org?q=1#f", "http://b1.org/es/7", "http://b1.org/es/7"]
