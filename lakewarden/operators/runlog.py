@@ -58,23 +58,18 @@ def quarantine(payloads: DataFrame) -> DataFrame:
     return parsed_payloads(payloads).where(~F.col("valid")).select("pipeline_run_id", "delivered_at", "payload")
 
 
+def earliest_delivery() -> Column:
+    """Aggregate of parsed payloads: the outcome delivered first, ties going to the
+    smallest payload text."""
+    return F.min(F.struct("delivered_at", "payload", "status", "start_time", "end_time", "error_message"))
+
+
 def run_outcomes(payloads: DataFrame) -> DataFrame:
     """One typed outcome per (pipeline_run_id, notebook_name): the earliest
-    delivery, ties going to the smallest payload text. Map-side partial
-    aggregation keeps redeliveries of a hot run cheap."""
+    delivery. Map-side partial aggregation keeps redeliveries of a hot run cheap."""
     p = parsed_payloads(payloads).where(F.col("valid"))
-    pick = F.min(
-        F.struct("delivered_at", "payload", "status", "start_time", "end_time", "error_message")
-    ).alias("_o")
-    return p.groupBy("pipeline_run_id", "notebook_name").agg(pick).select(
-        "pipeline_run_id",
-        "notebook_name",
-        "_o.status",
-        "_o.start_time",
-        "_o.end_time",
-        "_o.error_message",
-        "_o.delivered_at",
-    )
+    first = p.groupBy("pipeline_run_id", "notebook_name").agg(earliest_delivery().alias("first"))
+    return first.select("pipeline_run_id", "notebook_name", *[f"first.{name}" for name in OUTCOME_COLUMNS[2:]])
 
 
 def run_overview(log: DataFrame) -> DataFrame:
@@ -112,17 +107,15 @@ def without_jobs(outcomes: DataFrame, known: DataFrame) -> DataFrame:
     return outcomes.join(jobs, same, "left_anti")
 
 
-def new_log_rows(log: DataFrame, outcomes: DataFrame, as_of: str | Column) -> DataFrame:
-    """Log rows for outcomes not yet logged (and with a status), numbered
-    after the largest stored ``log_id`` in order of delivery, run and job."""
+def log_rows(outcomes: DataFrame, last_id: int, as_of: str | Column) -> DataFrame:
+    """Log rows for outcomes with a status, numbered after ``last_id`` in order of
+    delivery, run and job."""
     from lakewarden.operators.keys import dense_ids
 
-    pending = without_jobs(outcomes.where(F.col("status").isNotNull()), log)
-    start_row = log.agg(F.max("log_id")).first()
-    start = 0 if start_row is None or start_row[0] is None else int(start_row[0])
     numbered = dense_ids(
-        pending, [F.col("delivered_at").asc(), F.col("pipeline_run_id").asc(), F.col("notebook_name").asc()],
-        start=start, id_col="log_id",
+        outcomes.where(F.col("status").isNotNull()),
+        [F.col("delivered_at").asc(), F.col("pipeline_run_id").asc(), F.col("notebook_name").asc()],
+        start=last_id, id_col="log_id",
     )
     logged_at = ts_lit(as_of) if isinstance(as_of, str) else as_of
     return numbered.select(
@@ -138,6 +131,16 @@ def new_log_rows(log: DataFrame, outcomes: DataFrame, as_of: str | Column) -> Da
     )
 
 
+def largest_id(log: DataFrame) -> int:
+    """The largest ``log_id`` of a log, 0 if it has none."""
+    return log.agg(F.max("log_id")).first()[0] or 0
+
+
+def new_log_rows(log: DataFrame, outcomes: DataFrame, as_of: str | Column) -> DataFrame:
+    """Log rows for outcomes not yet logged, numbered after the largest stored ``log_id``."""
+    return log_rows(without_jobs(outcomes, log), largest_id(log), as_of)
+
+
 def append_run_log(log: DataFrame, outcomes: DataFrame, as_of: str | Column) -> DataFrame:
     """The whole log after appending the new outcomes; stored rows unchanged."""
     return log.select(*LOG_COLUMNS).unionByName(new_log_rows(log, outcomes, as_of))
