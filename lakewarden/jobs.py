@@ -8,6 +8,8 @@ Jobs that store results put them under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,15 @@ class Lake:
             self._files = materialize(lst.current_listing(self.listing), "files")
         return self._files
 
+    def only(self, files: DataFrame) -> Lake:
+        """This lake with no other files than a few of those listed."""
+        few = copy.copy(self)
+        few._files, few._status = materialize(files, "few-files"), None
+        few.reads, few.fields, few.cells = (
+            part.join(F.broadcast(few._files.select("file_path")), "file_path", "left_semi") for part in (self.reads, self.fields, self.cells)
+        )
+        return few
+
     def status(self) -> DataFrame:
         """Scan status per listed file, computed once per job."""
         if self._status is None:
@@ -168,7 +179,8 @@ def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def largest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest files with friendly size and row count."""
-    return reports.largest_files(Lake(spark, tables_dir).catalog(), 10)
+    lake = Lake(spark, tables_dir)
+    return reports.largest_files(lake.only(reports.largest(lake.files(), 10)).catalog(), 10)
 
 
 def catalog_view(spark: SparkSession, tables_dir: str) -> DataFrame:

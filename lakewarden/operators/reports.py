@@ -123,10 +123,15 @@ def files_by_size(files: DataFrame) -> DataFrame:
     )
 
 
+def largest(files: DataFrame, k: int) -> DataFrame:
+    """The rows of the ``k`` largest files: a top-k, so each task keeps only its own
+    top k before the final merge."""
+    return files.orderBy(F.col("file_size_bytes").desc_nulls_last(), F.col("file_path").asc()).limit(k)
+
+
 def largest_files(catalog: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` largest files: a top-k, so each task keeps only its own top k
-    before the final merge."""
-    top = catalog.orderBy(F.col("file_size_bytes").desc_nulls_last(), F.col("file_path").asc()).limit(k)
+    """The ``k`` largest files of a catalog with their ranks."""
+    top = largest(catalog, k)
     w = Window.orderBy(F.col("file_size_bytes").desc_nulls_last(), F.col("file_path").asc())
     return top.select(
         F.row_number().over(w).cast("long").alias("rank"),
