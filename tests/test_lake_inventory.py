@@ -110,6 +110,20 @@ def test_composite_keys_equal_brute_force(spark, monkeypatch):
     assert composite_keys(table.limit(0), "t").count() == 0
 
 
+def test_the_search_for_keys_never_stores_the_whole_table(spark, monkeypatch):
+    stored = []
+
+    def counted(rows, name):
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr("lakewarden.operators.composite.materialize", counted)
+    monkeypatch.setattr("lakewarden.operators.composite.FIRST_SAMPLE", 100)
+    table = spark.range(6000).selectExpr("id div 3 as a", "id % 3 as b", "id % 2 as c")
+    assert [r["key_columns"] for r in composite_keys(table, "t").collect()] == [["a", "b"]]
+    assert stored and max(stored) < 3500
+
+
 def test_numbers_compare_by_value_inside_lists_and_objects(spark):
     texts = ["1.50", "[1.50,2.00]", '{"l":1.0,"t":"1.50 \\"x\\" 2.0","n":[10,0.10]}', '"[1.50]"', "[1.50e3]", "100", "[100]"]
     frame = spark.createDataFrame([(text,) for text in texts], "json string")
