@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.formatting import days_between, seconds_between, ts_lit
-from lakewarden.functions.paths import lake_root, path_segments_after
+from lakewarden.functions.paths import ROOT_MARKER, lake_root, normalize_slashes, path_segments_after
 from lakewarden.operators.catalog import decided_reads
 from lakewarden.sources.listing import current_listing
 
@@ -102,13 +102,10 @@ def folder_size_rollup(files: DataFrame) -> DataFrame:
 
 def table_folder(path: Column) -> Column:
     """``<root>tables/<source>/<table>/`` for a path lying in such a folder (at
-    any depth), else NULL."""
-    root = lake_root(path)
-    segs = path_segments_after(path, root)
-    return F.when(
-        (F.size(segs) >= 3) & (F.get(segs, 0) == "tables"),
-        F.concat(root, F.lit("tables/"), F.get(segs, 1), F.lit("/"), F.get(segs, 2), F.lit("/")),
-    )
+    any depth), else NULL. One pattern, as joins repeat the expression in their filters."""
+    # The group keeps the first /Files/ of the path, if any, as the end of its root.
+    inside = rf"(?s)^(?>.*?{ROOT_MARKER}|)tables/[^/]*/[^/]*/"
+    return F.nullif(F.regexp_extract(normalize_slashes(path), inside, 0), F.lit(""))
 
 
 def table_freshness(files: DataFrame, as_of: str = "2025-01-01 00:00:00", max_age_days: int = 30) -> DataFrame:

@@ -15,6 +15,7 @@ from lakewarden.functions import (
     pct_half_up,
     seconds_between,
 )
+from lakewarden.operators.lake_health import table_folder
 
 
 def one(spark, col, value, schema):
@@ -175,3 +176,20 @@ def test_parse_iso_utc_matches_python(spark):
         want.append(parsed)
     got = [r["r"] for r in spark.createDataFrame(texts, "v string").select(parse_iso_utc(F.col("v")).alias("r")).collect()]
     assert got == want
+
+
+def test_table_folder_is_a_short_expression(spark):
+    folder = table_folder(F.col("v"))
+    paths = {
+        "lake://h/Files/tables/erp/t/dt=1/p.parquet": "lake://h/Files/tables/erp/t/",
+        "lake:\\\\h\\Files\\tables\\erp\\t\\p.parquet": "lake://h/Files/tables/erp/t/",
+        "h/Files/x/Files/tables/erp/t/p.parquet": None,
+        "h/Files/tables/a/Files/t/p.parquet": "h/Files/tables/a/Files/",
+        "tables/erp/t/p.parquet": "tables/erp/t/", "x/tables/erp/t/p.parquet": None,
+        "h/Files/tables/erp/p.parquet": None, "h/Files/tables//t/p": "h/Files/tables//t/", None: None,
+    }
+    rows = spark.createDataFrame([(path,) for path in paths], "v string")
+    assert {r["v"]: r["f"] for r in rows.select("v", folder.alias("f")).collect()} == paths
+    # It is repeated in the filters of joins, where nested copies of the path's parts took most of the time.
+    plan = rows.select(folder.alias("f")).where("f is not null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("translate(") <= 4
