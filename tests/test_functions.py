@@ -15,6 +15,7 @@ from lakewarden.functions import (
     pct_half_up,
     seconds_between,
 )
+from lakewarden.operators.discovery import type_conflicts
 from lakewarden.operators.lake_health import table_folder
 
 
@@ -193,3 +194,13 @@ def test_table_folder_is_a_short_expression(spark):
     # It is repeated in the filters of joins, where nested copies of the path's parts took most of the time.
     plan = rows.select(folder.alias("f")).where("f is not null")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("translate(") <= 4
+
+
+def test_type_conflicts_parse_a_path_in_few_steps(spark):
+    """The folder is found once per file and filter, not by hundreds of nested steps."""
+    files = spark.createDataFrame([(f"h/Files/tables/erp/t/{n}.parquet", n) for n in "ab"], "file_path string, modified_at string")
+    files = files.select(table_folder(F.col("file_path")).alias("table_folder"), "file_path", "modified_at").where("table_folder is not null")
+    fields = spark.createDataFrame([(f"h/Files/tables/erp/t/{n}.parquet", 1, "id", kind) for n, kind in (("a", "int"), ("b", "bigint"))], "file_path string, position int, column_name string, column_type string")
+    found = type_conflicts(files, fields)
+    assert [tuple(r) for r in found.collect()] == [("h/Files/tables/erp/t/", "id", ["bigint", "int"], 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("translate(") <= 20
