@@ -229,9 +229,9 @@ def null_rate_by_folder(read_ok: DataFrame, files: DataFrame, fields: DataFrame,
     cells), so there is no cell-level join.
     """
     from lakewarden.functions.formatting import pct_half_up
-    from lakewarden.operators.catalog import position_counts, row_sets, unique_fields
+    from lakewarden.operators.catalog import cell_counts, unique_fields
 
-    counted = position_counts(row_sets(cells))
+    counted = cell_counts(cells)
     rows = F.coalesce(F.element_at("_cnt", F.lit(0)), F.lit(0)).cast("long")
     per = (
         unique_fields(fields)
