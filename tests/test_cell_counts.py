@@ -1,6 +1,13 @@
 """Rows and filled positions per file, counted from cells."""
 
+import datetime as dt
+
+import pytest
+
+from lakewarden.operators import catalog as cat
 from lakewarden.operators.catalog import cell_counts, position_counts, row_sets
+from lakewarden.plans.scan import rescan, with_modified
+from lakewarden.sources.listing import current_listing
 
 CELLS = "file_path string, row_no bigint, position int, value string"
 
@@ -19,3 +26,31 @@ def test_cell_counts_move_less_than_a_list_per_row(spark):
     """No step collects the positions of single rows; the cells are reduced to plain numbers first."""
     plan = cell_counts(spark.createDataFrame([("a", 1, 1, "x")], CELLS))._jdf.queryExecution().optimizedPlan().toString()
     assert "collect_set" not in plan and "bit_or" in plan
+
+
+LISTING = "file_path string, file_name string, file_size_bytes bigint, modified_at timestamp_ntz, is_directory boolean, listed_at timestamp_ntz"
+READS = "file_path string, attempted_at timestamp_ntz, error_message string"
+FIELDS = "file_path string, position int, column_name string, column_type string, nullable boolean"
+
+
+@pytest.fixture
+def lake(spark, monkeypatch):
+    """A made-up lake of two files, and the cells that each build of the catalog was given."""
+    day, names = dt.datetime(2024, 1, 1), ("a", "b")
+    path = lambda name: f"h/Files/{name}.csv"
+    listing = spark.createDataFrame([(path(n), f"{n}.csv", 1, day, False, day) for n in names], LISTING)
+    reads = spark.createDataFrame([(path(n), day, None) for n in names], READS)
+    fields = spark.createDataFrame([(path(n), 1, "id", "int", True) for n in names], FIELDS)
+    cells = spark.createDataFrame([(path(n), row, 1, None if row == 3 else "1") for n in names for row in range(1, 9)], CELLS)
+    given, build = [], cat.build_catalog
+    monkeypatch.setattr(cat, "build_catalog", lambda *parts, **more: given.append(parts[3]) or build(*parts, **more))
+    return listing, reads, fields, cells, given
+
+
+def test_a_rescan_joins_no_single_cells(spark, lake):
+    """All cells of a large file would meet in one task of such a join."""
+    listing, reads, fields, cells, given = lake
+    full = with_modified(cat.build_catalog(current_listing(listing), reads, fields, cells), current_listing(listing))
+    again = rescan(full.where("file_name = 'a.csv'"), listing, reads, fields, cells)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, full.collect()))
+    assert "Join" not in given[-1]._jdf.queryExecution().optimizedPlan().toString()
