@@ -7,7 +7,8 @@ micro-batch:
 2. finds the buckets it touched and rebuilds the catalog rows of just the
    touched paths from every listing row received for them (the latest
    ``listed_at`` wins, whatever the arrival order); reads, fields and cells
-   are static lookup tables, filtered to those paths before any join;
+   are static lookup tables, filtered to those paths before any join. The cells
+   are read once per job and kept as counts and first rows of each file;
 3. writes the touched buckets, with the rebuilt rows replacing the old ones,
    as version ``N`` (``catalog/v=N/bucket=K``) and records them in a small
    manifest (``manifest/batch_id=N``).
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from lakewarden.operators import catalog as cat
 from lakewarden.sources import store
 from lakewarden.sources.listing import current_listing
+from lakewarden.sources.tables import materialize
 
 
 class CatalogStream:
@@ -34,7 +36,9 @@ class CatalogStream:
                  as_of: str = cat.DEFAULT_AS_OF, n: int = 5, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.reads, self.fields, self.cells = reads, fields, cells
+        self.reads, self.fields = reads, fields
+        self.counted = materialize(cat.cell_counts(cells), "counts")
+        self.first = materialize(cat.first_cells(cells, n), "first-cells")
         self.as_of, self.n, self.buckets = as_of, n, buckets
 
     def bucket_of(self, path_col: str = "file_path"):
@@ -70,14 +74,15 @@ class CatalogStream:
             .where(F.col("bucket").isin(touched_buckets) & (F.col("batch_id") <= batch_id))
             .drop("batch_id", "bucket")
         )
-        files = current_listing(received.join(touched, "file_path", "left_semi"))
+        files = materialize(current_listing(received.join(touched, "file_path", "left_semi")), "files")
         fresh = cat.build_catalog(
             files,
             self.reads.join(touched, "file_path", "left_semi"),
             self.fields.join(touched, "file_path", "left_semi"),
-            self.cells.join(touched, "file_path", "left_semi"),
+            self.first.join(touched, "file_path", "left_semi"),
             self.as_of,
             self.n,
+            counted=self.counted.join(touched, "file_path", "left_semi"),
         )
         manifest = self._manifest(before_batch=batch_id)
         old = self._bucket_rows(manifest, touched_buckets)

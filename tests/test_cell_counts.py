@@ -3,11 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewarden.operators import catalog as cat
 from lakewarden.operators.catalog import cell_counts, position_counts, row_sets
 from lakewarden.plans.scan import rescan, with_modified
 from lakewarden.sources.listing import current_listing
+from lakewarden.streaming.catalog_stream import CatalogStream
 
 CELLS = "file_path string, row_no bigint, position int, value string"
 
@@ -54,3 +56,13 @@ def test_a_rescan_joins_no_single_cells(spark, lake):
     again = rescan(full.where("file_name = 'a.csv'"), listing, reads, fields, cells)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, full.collect()))
     assert "Join" not in given[-1]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_catalog_stream_keeps_first_rows_only(spark, lake, tmp_path):
+    """Batches read what was kept of the cells, not the cells."""
+    listing, reads, fields, cells, given = lake
+    job = CatalogStream(spark, str(tmp_path), reads, fields, cells, buckets=2)
+    for at, name in enumerate("ab"):
+        job.process_batch(listing.where(F.col("file_name") == f"{name}.csv"), at)
+    assert [(r["row_count"], len(r["sample_values"]), r["has_nulls_in_cols"]) for r in job.catalog().collect()] == [(8, 5, ["id"])] * 2
+    assert [part.count() for part in given] == [5, 5]
