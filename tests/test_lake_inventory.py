@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.orc as orc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from lakewarden.operators.composite import composite_keys
 from lakewarden.operators.redelivery import plain_value
@@ -130,3 +131,17 @@ def test_numbers_compare_by_value_inside_lists_and_objects(spark):
     assert [r[0] for r in frame.select(plain_value(frame["json"])).collect()] == [
         "1.5", "[1.5,2]", '{"l":1,"t":"1.50 \\"x\\" 2.0","n":[10,0.1]}', '"[1.50]"', "[1.50e3]", "100", "[100]"
     ]
+
+
+def test_a_broken_file_costs_no_second_scan(spark, lake, monkeypatch):
+    scans, load = [], DataFrameReader.load
+
+    def counted(reader, path=None, **options):
+        scans.extend([path] * isinstance(path, list))
+        return load(reader, path, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", counted)
+    assert load_lake_files(spark, lake).where("object_path = 'broken.parquet'").isEmpty()
+    assert "broken.parquet" in {row["object_path"] for row in spark.table("lake_records_errors").collect()}
+    # One for Parquet and one for ORC.
+    assert len(scans) == 2
